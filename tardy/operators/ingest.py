@@ -45,25 +45,31 @@ def report_fields(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def check_reports(fields: DataFrame, max_delay: int = MAX_DELAY_MIN) -> DataFrame:
+def check_reports(fields: DataFrame, max_delay: int = MAX_DELAY_MIN,
+                  shape_ok: Column | None = None) -> DataFrame:
     """Add ``delay_min``, ``occurred_on`` and ``status`` to report fields.
 
-    Checks run in order: the delay must clean to a number (``no_delay``), be at
-    most ``max_delay`` (``over_limit``), and the time must be an exact ISO time
-    on a real calendar date (``bad_time``). Text fields become '' when null and
-    are otherwise kept byte for byte.
+    Checks run in order: the row must have its fields (``malformed``, only
+    when ``shape_ok`` is given), the delay must clean to a number
+    (``no_delay``), be at most ``max_delay`` (``over_limit``), and the time
+    must be an exact ISO time on a real calendar date (``bad_time``). Text
+    fields become '' when null and are otherwise kept byte for byte.
     """
     checked = (
         fields
         .withColumn("delay_min", normalize_delay(F.col("delay_text")))
         .withColumn("occurred_on", parse_event_time(F.col("time_text")))
     )
-    status = (
-        F.when(F.col("delay_min").isNull(), F.lit(NO_DELAY))
-        .when(F.col("delay_min") > F.lit(max_delay), F.lit(OVER_LIMIT))
-        .when(F.col("occurred_on").isNull(), F.lit(BAD_TIME))
-        .otherwise(F.lit(OK))
-    )
+    checks = [] if shape_ok is None else [(~shape_ok, MALFORMED)]
+    checks += [
+        (F.col("delay_min").isNull(), NO_DELAY),
+        (F.col("delay_min") > F.lit(max_delay), OVER_LIMIT),
+        (F.col("occurred_on").isNull(), BAD_TIME),
+    ]
+    status = F.when(checks[0][0], F.lit(checks[0][1]))
+    for cond, name in checks[1:]:
+        status = status.when(cond, F.lit(name))
+    status = status.otherwise(F.lit(OK))
     return (
         checked
         .withColumn("status", status)
