@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,14 +29,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
     Jobs that cut lineage or keep stream state write below this folder. It is
-    read from ``spark.checkpoint.dir`` and never invented here, because a
-    machine-local folder would not survive the loss of an executor.
+    read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only a local-mode session without one gets a fresh temporary folder; on a
+    cluster a machine-local folder would not survive the loss of an executor,
+    so there the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return path.rstrip("/")
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="tardy-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        return path
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
