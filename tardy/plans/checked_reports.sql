@@ -1,14 +1,17 @@
 -- Report rows cleaned as the ingest cleans them, in DuckDB SQL, written
 -- independently of the Spark code so the two can check each other.
--- Defines the CTEs checked_reports (every row with its status) and incidents.
-WITH raw_fields AS (
-  SELECT coalesce(reason, '') AS reason,
+-- Reads the CTE report_source (file_name, line_no, shape_ok, reason, time_text,
+-- boro, vendor, delay_text) and defines checked_status (every row with its
+-- status) and incidents.
+raw_fields AS (
+  SELECT file_name, line_no, shape_ok,
+         coalesce(reason, '') AS reason,
          coalesce(boro, '') AS boro,
          coalesce(vendor, '') AS vendor,
-         occurred_on AS time_text,
+         time_text,
          coalesce(delay_text, '') AS delay_text,
          lower(coalesce(delay_text, '')) AS s
-  FROM bus_reports
+  FROM report_source
 ), split_runs AS (
   SELECT *,
          regexp_extract_all(s, '[0-9]+') AS nums,
@@ -47,7 +50,7 @@ WITH raw_fields AS (
     END AS m_big
   FROM numbered
 ), checked_reports AS (
-  SELECT reason, boro, vendor, time_text, delay_text,
+  SELECT file_name, line_no, shape_ok, reason, boro, vendor, time_text, delay_text,
          CAST(CASE WHEN m_big <= 2147483647 THEN m_big END AS INTEGER) AS delay_min,
          CASE WHEN regexp_full_match(time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?')
               THEN try_strptime(left(time_text, 19), '%Y-%m-%dT%H:%M:%S')
@@ -56,13 +59,14 @@ WITH raw_fields AS (
   FROM minutes
 ), checked_status AS (
   SELECT *,
-         CASE WHEN delay_min IS NULL THEN 'no_delay'
+         CASE WHEN NOT shape_ok THEN 'malformed'
+              WHEN delay_min IS NULL THEN 'no_delay'
               WHEN delay_min > 300 THEN 'over_limit'
               WHEN occurred_on IS NULL THEN 'bad_time'
               ELSE 'ok' END AS status
   FROM checked_reports
 ), incidents AS (
-  SELECT occurred_on, boro, reason, vendor, delay_min FROM checked_status WHERE status = 'ok'
+  SELECT file_name, line_no, occurred_on, boro, reason, vendor, delay_min FROM checked_status WHERE status = 'ok'
 ), slotted AS (
   SELECT *,
          CASE WHEN tod > 5 * 3600 * 1000000::BIGINT AND tod < (11 * 3600 + 59 * 60) * 1000000::BIGINT THEN 'AM : 5:00-11:59'
