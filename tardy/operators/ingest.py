@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tardy.functions.delay import normalize_delay
+from tardy.functions.delay import evaluate_once, with_delay_minutes
 from tardy.functions.time import parse_event_time
 from tardy.schemas import BORO_POS, DELAY_POS, REASON_POS, TIME_POS, VENDOR_POS
 
@@ -55,10 +55,8 @@ def check_reports(fields: DataFrame, max_delay: int = MAX_DELAY_MIN,
     must be an exact ISO time on a real calendar date (``bad_time``). Text
     fields become '' when null and are otherwise kept byte for byte.
     """
-    checked = (
-        fields
-        .withColumn("delay_min", normalize_delay(F.col("delay_text")))
-        .withColumn("occurred_on", parse_event_time(F.col("time_text")))
+    checked = with_delay_minutes(fields, "delay_text", "delay_min").withColumn(
+        "occurred_on", parse_event_time(F.col("time_text"))
     )
     checks = [] if shape_ok is None else [(~shape_ok, MALFORMED)]
     checks += [
@@ -70,12 +68,13 @@ def check_reports(fields: DataFrame, max_delay: int = MAX_DELAY_MIN,
     for cond, name in checks[1:]:
         status = status.when(cond, F.lit(name))
     status = status.otherwise(F.lit(OK))
-    return (
+    return evaluate_once(
         checked
         .withColumn("status", status)
         .withColumn("reason", F.coalesce(F.col("reason"), F.lit("")))
         .withColumn("boro", F.coalesce(F.col("boro"), F.lit("")))
-        .withColumn("vendor", F.coalesce(F.col("vendor"), F.lit("")))
+        .withColumn("vendor", F.coalesce(F.col("vendor"), F.lit(""))),
+        ["delay_min", "occurred_on", "status"],
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardy.functions.delay import normalize_delay
+from tardy.functions.delay import with_delay_minutes
 from tardy.operators import ingest as ing
 from tardy.session import prepare
 from tardy.sources.reports import read_reports
@@ -54,4 +54,4 @@ def normalize_delay_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_reports(spark, reports_path(tables_dir))
     text = F.coalesce(F.col(raw.columns[11]), F.lit(""))
     counts = raw.groupBy(text.alias("delay_text")).agg(F.count(F.lit(1)).alias("n"))
-    return counts.select("delay_text", "n", normalize_delay(F.col("delay_text")).alias("delay_min"))
+    return with_delay_minutes(counts, "delay_text", "delay_min").select("delay_text", "n", "delay_min")

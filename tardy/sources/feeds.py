@@ -85,7 +85,7 @@ def decode(messages: DataFrame) -> DataFrame:
     has_delay = topic.isin(BORO_TOPIC, VENDOR_TOPIC)
     occurred_on = F.when(shape_ok, parse_event_time(time_text))
     delay_ok = is_whole_number(delay_text)
-    delay_min = F.when(shape_ok & has_delay & delay_ok, delay_text.try_cast("int"))
+    delay_min = F.when(shape_ok & has_delay & delay_ok, delay_text.cast("int"))
     check = (
         F.when(~shape_ok, F.lit(BAD_SHAPE))
         .when(occurred_on.isNull(), F.lit(BAD_TIME))
