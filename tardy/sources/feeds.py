@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tardy.functions.delay import is_whole_number
+from tardy.functions.delay import evaluate_once, is_whole_number
 from tardy.functions.time import END_MARKER_TIME, parse_event_time
 from tardy.schemas import FEED_MESSAGE, JSON_RECORD
 
@@ -92,7 +92,7 @@ def decode(messages: DataFrame) -> DataFrame:
         .when(has_delay & ~F.coalesce(delay_ok, F.lit(False)), F.lit(BAD_DELAY))
         .otherwise(F.lit(OK))
     )
-    return messages.select(
+    decoded = messages.select(
         "message_id",
         "topic",
         *[c for c in ("publish_time",) if c in messages.columns],
@@ -102,7 +102,9 @@ def decode(messages: DataFrame) -> DataFrame:
         F.when(shape_ok, _field(topic, parts, "vendor")).alias("vendor"),
         delay_min.alias("delay_min"),
         check.alias("check"),
-    ).withColumn("ok", F.col("check") == F.lit(OK))
+    )
+    computed = ["occurred_on", "boro", "reason", "vendor", "delay_min", "check"]
+    return evaluate_once(decoded, computed).withColumn("ok", F.col("check") == F.lit(OK))
 
 
 def iso_time_text(ts: Column) -> Column:

@@ -52,9 +52,8 @@ def clean_metric_number(text: Column) -> Column:
 def time_of_day_seconds(text: Column) -> Column:
     """Seconds after midnight of ``HH:mm:ss`` text (one pair of surrounding quotes removed)."""
     unquoted = F.regexp_replace(text, '^"(.*)"$', "$1")
-    m = F.regexp_extract(unquoted, CLOCK_TIME, 0)
-    h = F.regexp_extract(unquoted, CLOCK_TIME, 1).try_cast("int")
-    mi = F.regexp_extract(unquoted, CLOCK_TIME, 2).try_cast("int")
-    s = F.regexp_extract(unquoted, CLOCK_TIME, 3).try_cast("int")
-    ok = (m != F.lit("")) & (h < 24) & (mi < 60) & (s < 60)
-    return F.when(ok, h * 3600 + mi * 60 + s)
+    shaped = unquoted.rlike(CLOCK_TIME)
+    h = F.when(shaped, F.regexp_extract(unquoted, CLOCK_TIME, 1).cast("int"))
+    mi = F.when(shaped, F.regexp_extract(unquoted, CLOCK_TIME, 2).cast("int"))
+    s = F.when(shaped, F.regexp_extract(unquoted, CLOCK_TIME, 3).cast("int"))
+    return F.when(shaped & (h < 24) & (mi < 60) & (s < 60), h * 3600 + mi * 60 + s)
