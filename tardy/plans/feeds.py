@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardy.functions.time import window_end, window_start
+from tardy.operators import aggregates as agg
 from tardy.operators import ingest as ing
-from tardy.operators.filters import boro_rows, slot_rows, vendor_rows
+from tardy.operators.filters import boro_rows, drop_end_marker, slot_rows, vendor_rows
+from tardy.operators.joins import slot_cogroup
+from tardy.operators.ranking import top_reasons
 from tardy.operators.sequence import dense_sequence, prior_max
 from tardy.plans.ingest import reports_path
 from tardy.session import prepare
@@ -149,3 +152,14 @@ def window_latency_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         "newest_arrival",
         ((F.unix_micros(F.current_timestamp()) - F.unix_micros("newest_arrival")) * F.lit(1000)).alias("latency_ns"),
     )
+
+
+def feed_slot_rankings(spark: SparkSession, tables_dir: str, grain: str) -> DataFrame:
+    """Batch slot rankings over the reason feed: ``window_start, am, pm``.
+
+    The answer a running ranking reaches once the whole feed is in: valid
+    messages, the end marker dropped, every window kept.
+    """
+    d = decoded_feeds(spark, tables_dir)
+    rows = slot_rows(drop_end_marker(d.where(F.col("ok") & (F.col("topic") == F.lit(feeds.REASON_TOPIC)))))
+    return slot_cogroup(top_reasons(agg.reason_counts(rows, grain), 3))
