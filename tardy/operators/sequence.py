@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_CHUNK = 1_000_000
-# Largest per-chunk table broadcast back; beyond it the join shuffles instead.
-MAX_BROADCAST_CHUNKS = 2_000_000
+# Largest per-chunk table broadcast back (about 50 bytes a row, so at most
+# about 10 MB); beyond it the join shuffles instead.
+MAX_BROADCAST_CHUNKS = 200_000
 
 
 def _chunked(df: DataFrame, group: list[str], order: str, rows_per_chunk: int) -> tuple[DataFrame, int]:

@@ -145,8 +145,12 @@ def window_latency_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_day = rows.groupBy(window_start(F.col("occurred_on"), "day").alias("window_start")).agg(
         F.max("publish_time").alias("newest_arrival")
     )
-    watermark = rows.agg(F.max("occurred_on").alias("wm"))
-    closed = per_day.join(F.broadcast(watermark), window_end(F.col("window_start"), "day") <= F.col("wm"))
+    # the newest kept event time: one scalar, read once
+    watermark = rows.agg(F.max("occurred_on").alias("wm")).first()["wm"]
+    if watermark is None:
+        closed = per_day.where(F.lit(False))  # an empty feed closes no window
+    else:
+        closed = per_day.where(window_end(F.col("window_start"), "day") <= F.lit(watermark))
     return closed.select(
         "window_start",
         "newest_arrival",

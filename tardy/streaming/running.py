@@ -6,8 +6,9 @@ their current totals. Rankings need all of a window's counts, not just the
 changed ones, so every micro-batch (in ``foreachBatch``):
 
 1. upserts the changed counts into a stored counts table (appended under
-   ``counts/``, newest batch wins per key);
-2. re-ranks only the windows it touched, from the stored counts;
+   ``counts/batch_id=<id>/window_start=<date>``, newest batch wins per key);
+2. re-ranks only the windows it touched, reading only those windows'
+   folders of the stored counts;
 3. writes one changelog revision per touched window under
    ``changelog/batch_id=<id>``.
 
@@ -83,7 +84,7 @@ class RankingChangelog:
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         batch_dir = f"{self.counts_dir}/batch_id={batch_id}"
-        updates.write.mode("overwrite").parquet(batch_dir)
+        updates.write.mode("overwrite").partitionBy("window_start").parquet(batch_dir)
         touched = [r["window_start"] for r in spark.read.parquet(batch_dir).select("window_start").distinct().collect()]
         if not touched:
             return
