@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tardy.functions.time import AM_SLOT, PM_SLOT
 from tardy.operators.filters import drop_end_marker
@@ -85,11 +86,13 @@ class RankingChangelog:
         spark = updates.sparkSession
         batch_dir = f"{self.counts_dir}/batch_id={batch_id}"
         updates.write.mode("overwrite").partitionBy("window_start").parquet(batch_dir)
-        touched = [r["window_start"] for r in spark.read.parquet(batch_dir).select("window_start").distinct().collect()]
+        written = spark.read.schema(updates.schema).parquet(batch_dir)
+        touched = [r["window_start"] for r in written.select("window_start").distinct().collect()]
         if not touched:
             return
+        store_schema = T.StructType([*updates.schema.fields, T.StructField("batch_id", T.LongType())])
         stored = (
-            spark.read.parquet(self.counts_dir)
+            spark.read.schema(store_schema).parquet(self.counts_dir)
             .where(F.col("window_start").isin(touched) & (F.col("batch_id") <= F.lit(batch_id)))
         )
         current = stored.groupBy("window_start", "slot", "reason").agg(F.max_by("n", "batch_id").alias("n"))
