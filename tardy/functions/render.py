@@ -5,37 +5,62 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A double written in E notation: sign, integer digits, fraction digits, exponent.
-_E_FORM = r"^(-?)([0-9]+)\.?([0-9]*)E(-?[0-9]+)$"
+# Spark's text of a non-negative double: integer digits, fraction digits, optional exponent.
+_DOUBLE_TEXT = r"^([0-9]+)\.?([0-9]*)(?:E(-?[0-9]+))?$"
+
+
+def _significant(x: Column) -> tuple[Column, Column]:
+    """Significant digits (no leading or trailing zeros) and the power of ten of the first one."""
+    s = F.abs(x).cast("string")
+    int_digits = F.regexp_extract(s, _DOUBLE_TEXT, 1)
+    frac_digits = F.regexp_extract(s, _DOUBLE_TEXT, 2)
+    exp = F.coalesce(F.nullif(F.regexp_extract(s, _DOUBLE_TEXT, 3), F.lit("")).cast("int"), F.lit(0))
+    all_digits = F.concat(int_digits, frac_digits)
+    lead = F.length(F.regexp_extract(all_digits, "^0*", 0))
+    digits = F.regexp_replace(F.substr(all_digits, lead + 1), "0+$", "")
+    first_power = F.length(int_digits) - 1 - lead + exp
+    return digits, first_power
 
 
 def plain_double(x: Column) -> Column:
-    """Shortest decimal text that reads back as the same double, never in E notation.
+    """Shortest decimal text that reads back as the same double, in plain notation.
 
-    Spark writes a double as its shortest round-trip digits, switching to E
-    notation for very large or very small magnitudes (``1.0E8``). The E form is
-    rewritten in plain positional notation; at least one fraction digit is kept
-    (``30.0``, ``100000000.0``, ``0.00012``).
+    Spark's own text of a double reads back exactly but may use E notation
+    and, on some Java versions, more digits than needed. Its digits are cut to
+    the fewest significant digits (rounded half up) that still read back as
+    the same double, then written positionally with at least one fraction
+    digit: ``30.0``, ``20.333333333333332``, ``100000000.0``, ``0.00012``.
     """
-    s = x.cast("string")
-    mant = F.regexp_extract(s, _E_FORM, 0)
-    sign = F.regexp_extract(s, _E_FORM, 1)
-    int_digits = F.regexp_extract(s, _E_FORM, 2)
-    frac_digits = F.regexp_extract(s, _E_FORM, 3)
-    exp = F.regexp_extract(s, _E_FORM, 4).cast("int")
-    # significant digits without the point, trailing zeros dropped (keep one digit)
-    digits = F.regexp_replace(F.concat(int_digits, frac_digits), "0+$", "")
-    digits = F.when(digits == F.lit(""), F.lit("0")).otherwise(digits)
-    point = F.length(int_digits) + exp  # digits before the decimal point
+    digits, first_power = _significant(x)
     n = F.length(digits)
-    big = F.when(
-        n <= point,
-        F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")),
-    ).otherwise(
-        F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1)))
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
-    plain = F.concat(sign, F.when(point > 0, big).otherwise(small))
-    return F.when(x.isNull(), F.lit(None).cast("string")).when(mant == F.lit(""), s).otherwise(plain)
+
+    def rounded(k):
+        head = F.substr(digits, F.lit(1), k).cast("decimal(20,0)")
+        up = F.when(F.substr(digits, k + 1, F.lit(1)) >= F.lit("5"), F.lit(1)).otherwise(F.lit(0))
+        return (head + up).cast("string")
+
+    def reads_back(k):
+        return F.concat(rounded(k), F.lit("E"), (first_power - k + 1).cast("string")).cast("double") == F.abs(x)
+
+    k = F.coalesce(F.array_min(F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), reads_back)), n)
+    short = rounded(k)
+    # a carry (9.99 -> 10.0) adds a digit in front
+    power = first_power + F.length(short) - k
+    sig = F.regexp_replace(short, "0+$", "")
+    sig = F.when(sig == F.lit(""), F.lit("0")).otherwise(sig)
+    m = F.length(sig)
+    int_len = power + 1
+    whole = F.when(
+        m <= int_len, F.concat(sig, F.repeat(F.lit("0"), int_len - m), F.lit(".0"))
+    ).otherwise(F.concat(F.substr(sig, F.lit(1), int_len), F.lit("."), F.substr(sig, int_len + 1)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -int_len), sig)
+    body = F.when(int_len > 0, whole).otherwise(small)
+    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
+    return (
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(x == 0, F.lit("0.0"))
+        .otherwise(F.concat(sign, body))
+    )
 
 
 def iso_date(d: Column) -> Column:

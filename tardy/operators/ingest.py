@@ -116,14 +116,14 @@ def status_counts(checked: DataFrame) -> DataFrame:
     )
 
 
-def write_ingest(checked: DataFrame, out_dir: str) -> dict[str, int]:
+def write_ingest(checked: DataFrame, out_dir: str, mode: str = "errorifexists") -> dict[str, int]:
     """Write checked rows once, split by status, and return the counts.
 
     ``<out_dir>/status=ok`` is the incidents table and the other ``status=``
     folders are the quarantine, each row tagged with its failed check. The
     counts are read back from the written table, so the input is scanned once.
     """
-    checked.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    checked.write.mode(mode).partitionBy("status").parquet(out_dir)
     spark = checked.sparkSession
     rows = spark.read.parquet(out_dir).groupBy("status").count().collect()
     counts = {r["status"]: r["count"] for r in rows}

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tardy.session import materialize
+
 ROWS_PER_CHUNK = 1_000_000
 # Largest per-chunk table broadcast back (about 50 bytes a row, so at most
 # about 10 MB); beyond it the join shuffles instead.
@@ -21,6 +23,7 @@ MAX_BROADCAST_CHUNKS = 200_000
 
 
 def _chunked(df: DataFrame, group: list[str], order: str, rows_per_chunk: int) -> tuple[DataFrame, int]:
+    df = materialize(df)
     stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")).first()
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
     if not n:
@@ -40,7 +43,8 @@ def prior_max(df: DataFrame, group: list[str], order: str, value: str, out: str,
     """Add ``out``: the largest ``value`` among rows of the same group earlier in ``order``.
 
     Null for the first row of a group. ``order`` must be an integral column
-    that is unique within the group.
+    that is unique within the group. The input is checkpointed once, since
+    it is read three times (bounds, chunk maxima, rows).
     """
     chunked, chunks = _chunked(df, group, order, rows_per_chunk)
     keys = [*group, "_chunk"]
@@ -61,9 +65,10 @@ def dense_sequence(df: DataFrame, group: list[str], order: list[str], chunk_key:
 
     ``chunk_key`` must be non-decreasing along ``order`` (for example the
     source file and a row-index bucket); each chunk is numbered on its own
-    and offset by the row counts of the chunks before it.
+    and offset by the row counts of the chunks before it. The input is
+    checkpointed once, since it is read twice (chunk sizes, rows).
     """
-    chunked = df.withColumn("_chunk", chunk_key)
+    chunked = materialize(df.withColumn("_chunk", chunk_key))
     keys = [*group, "_chunk"]
     sizes = chunked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

@@ -95,7 +95,7 @@ def publish_query_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.struct(F.lit(t).alias("topic"), feeds.payload(t, fields).alias("value")) for t in feeds.TOPICS
         ])).alias("m"),
     ).select("m.topic", "seq", "m.value")
-    last = numbered.agg(F.max("seq").alias("n")).first()["n"] or 0
+    last = numbered.agg(F.max("seq").alias("n")).first()["n"] or 0  # reads the checkpointed rows
     markers = spark.createDataFrame(
         [(t, last + 1, feeds.end_marker_payload(t)) for t in feeds.TOPICS], "topic string, seq bigint, value string"
     )

@@ -42,3 +42,17 @@ def shared_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", path)
         return path
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For results that later steps read more than once (two-pass scans): the
+    work before is done once, and the lineage is cut, so a lost executor costs
+    a re-read, not a recomputation.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)

@@ -8,29 +8,31 @@ from pyspark.sql import functions as F
 from tardy.functions.render import file_line
 
 
-def write_report(lines: DataFrame, path: str) -> None:
-    """Overwrite one text file of report lines at ``path``, in window order.
+def write_report(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write one text file of report lines at ``path``, in window order.
 
     ``lines`` has ``window_start, line, latency_ns`` (one row per window, so
     the file holds as many lines as there are windows). Each written line is
     ``<line>; <latency_ns>``. The rows go to a single partition, sorted by
-    window start, so the folder holds exactly one ordered part file.
+    window start, so the folder holds exactly one ordered part file. Pass
+    ``mode="overwrite"`` to replace the previous report of the same query and
+    window size.
     """
     (lines.select("window_start", file_line(F.col("line"), F.col("latency_ns")).alias("value"))
           .repartition(1)
           .sortWithinPartitions("window_start")
           .select("value")
-          .write.mode("overwrite").text(path))
+          .write.mode(mode).text(path))
 
 
-def write_by_grain(results: DataFrame, path: str) -> None:
+def write_by_grain(results: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a multi-grain result as one folder per grain (``grain=day`` and so on)."""
-    results.write.mode("overwrite").partitionBy("grain").parquet(path)
+    results.write.mode(mode).partitionBy("grain").parquet(path)
 
 
-def write_feeds(messages: DataFrame, path: str) -> None:
+def write_feeds(messages: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write topic messages (``topic, seq, value``) as one folder per topic."""
-    messages.write.mode("overwrite").partitionBy("topic").parquet(path)
+    messages.write.mode(mode).partitionBy("topic").parquet(path)
 
 
 def publish(messages: DataFrame, connector: str, target: str) -> None:

@@ -46,21 +46,27 @@ def decoded_topic(messages: DataFrame, topic: str, name: str | None = None) -> D
     return d.where(F.col("ok"))
 
 
-def _top_k(counted: DataFrame, group: list[str], entity: str, sort_key: Column, payload: list[str],
-           k: int, buckets: int = RANK_BUCKETS) -> DataFrame:
-    """Top k rows per ``group`` on a stream of already aggregated rows.
+def _top_k_list(counted: DataFrame, group: list[str], entity: str, sort_key: Column, payload: list[str],
+                k: int, buckets: int = RANK_BUCKETS) -> DataFrame:
+    """Top k entries per ``group`` on a stream of aggregated rows, as one sorted list ``_top``.
 
     ``sort_key`` ascends (pass a negated score); ties go to ``entity``
-    ascending. Returns ``group`` plus ``rank INT`` and the ``payload`` columns.
+    ascending. Each list entry is a struct holding the ``payload`` columns.
     """
     entry = F.struct(sort_key.alias("_key"), F.col(entity).alias("_entity"), *[F.col(c) for c in payload])
     bucketed = counted.withColumn("_bucket", F.pmod(F.hash(F.col(entity)), F.lit(buckets)))
     partial = bucketed.groupBy(*group, "_bucket").agg(
         F.slice(F.array_sort(F.collect_list(entry)), 1, k).alias("_top")
     )
-    merged = partial.groupBy(*group).agg(
+    return partial.groupBy(*group).agg(
         F.slice(F.array_sort(F.flatten(F.collect_list("_top"))), 1, k).alias("_top")
     )
+
+
+def _top_k(counted: DataFrame, group: list[str], entity: str, sort_key: Column, payload: list[str],
+           k: int, buckets: int = RANK_BUCKETS) -> DataFrame:
+    """Top k rows per ``group``: ``group`` plus ``rank INT`` and the ``payload`` columns."""
+    merged = _top_k_list(counted, group, entity, sort_key, payload, k, buckets)
     return merged.select(*group, F.posexplode("_top").alias("_pos", "_e")).select(
         *group, (F.col("_pos") + 1).cast("int").alias("rank"), *[F.col("_e")[c].alias(c) for c in payload]
     )
@@ -109,13 +115,9 @@ def top_reasons_stream(decoded: DataFrame, grain: str, k: int = 3) -> DataFrame:
 
 def _slot_ranking(decoded: DataFrame, grain: str, slot: str, k: int) -> DataFrame:
     counts = reason_count_stream(decoded, grain, slot)
-    ranked = _top_k(counts, ["w"], "reason", -F.col("n"), ["reason", "n"], k)
-    return ranked.groupBy("w").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("rank", F.struct("reason", "n").alias("e")))),
-            lambda x: x["e"],
-        ).alias("ranking")
-    )
+    listed = _top_k_list(counts, ["w"], "reason", -F.col("n"), ["reason", "n"], k)
+    return listed.select("w", F.transform("_top", lambda e: F.struct(e["reason"].alias("reason"),
+                                                                      e["n"].alias("n"))).alias("ranking"))
 
 
 def split_stream(decoded: DataFrame, grain: str, k: int = 3) -> DataFrame:

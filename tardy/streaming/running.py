@@ -6,9 +6,9 @@ their current totals. Rankings need all of a window's counts, not just the
 changed ones, so every micro-batch (in ``foreachBatch``):
 
 1. upserts the changed counts into a stored counts table (appended under
-   ``counts/batch_id=<id>/window_start=<date>``, newest batch wins per key);
-2. re-ranks only the windows it touched, reading only those windows'
-   folders of the stored counts;
+   ``counts/batch_id=<id>/bucket=<month>``, newest batch wins per key);
+2. re-ranks only the windows it touched, reading only the month folders
+   that hold them;
 3. writes one changelog revision per touched window under
    ``changelog/batch_id=<id>``.
 
@@ -85,15 +85,21 @@ class RankingChangelog:
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         batch_dir = f"{self.counts_dir}/batch_id={batch_id}"
-        updates.write.mode("overwrite").partitionBy("window_start").parquet(batch_dir)
+        # one file per month bucket and batch: few files even when a batch touches many windows
+        (updates.withColumn("bucket", F.trunc("window_start", "month"))
+                .repartition("bucket")
+                .write.mode("overwrite").partitionBy("bucket").parquet(batch_dir))
         written = spark.read.schema(updates.schema).parquet(batch_dir)
         touched = [r["window_start"] for r in written.select("window_start").distinct().collect()]
         if not touched:
             return
-        store_schema = T.StructType([*updates.schema.fields, T.StructField("batch_id", T.LongType())])
+        buckets = sorted({d.replace(day=1) for d in touched})
+        store_schema = T.StructType([*updates.schema.fields, T.StructField("bucket", T.DateType()),
+                                     T.StructField("batch_id", T.LongType())])
         stored = (
             spark.read.schema(store_schema).parquet(self.counts_dir)
-            .where(F.col("window_start").isin(touched) & (F.col("batch_id") <= F.lit(batch_id)))
+            .where(F.col("bucket").isin(buckets) & (F.col("batch_id") <= F.lit(batch_id)))
+            .where(F.col("window_start").isin(touched))
         )
         current = stored.groupBy("window_start", "slot", "reason").agg(F.max_by("n", "batch_id").alias("n"))
         ranked = top_reasons(current, self.k)
@@ -105,7 +111,7 @@ class RankingChangelog:
             F.date_format("window_start", "yyyy-MM-dd").alias("key"),
             changelog_value(F.col("am"), F.col("pm"), self.variant).alias("value"),
         )
-        revision.write.mode("overwrite").parquet(f"{self.changelog_dir}/batch_id={batch_id}")
+        revision.coalesce(1).write.mode("overwrite").parquet(f"{self.changelog_dir}/batch_id={batch_id}")
 
 
 def read_changelog(spark: SparkSession, store_dir: str) -> DataFrame:
