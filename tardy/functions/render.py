@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Most significant digits Spark writes for a double.
+MAX_DIGITS = 18
+
 # Spark's text of a non-negative double: integer digits, fraction digits, optional exponent.
 _DOUBLE_TEXT = r"^([0-9]+)\.?([0-9]*)(?:E(-?[0-9]+))?$"
 
@@ -18,49 +21,59 @@ def _significant(x: Column) -> tuple[Column, Column]:
     all_digits = F.concat(int_digits, frac_digits)
     lead = F.length(F.regexp_extract(all_digits, "^0*", 0))
     digits = F.regexp_replace(F.substr(all_digits, lead + 1), "0+$", "")
+    digits = F.when(digits == F.lit(""), F.lit("0")).otherwise(digits)  # zero
     first_power = F.length(int_digits) - 1 - lead + exp
     return digits, first_power
 
 
-def plain_double(x: Column) -> Column:
-    """Shortest decimal text that reads back as the same double, in plain notation.
+def with_plain_double(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add ``out``: the shortest decimal text that reads back as the double ``col``, in plain notation.
 
     Spark's own text of a double reads back exactly but may use E notation
     and, on some Java versions, more digits than needed. Its digits are cut to
     the fewest significant digits (rounded half up) that still read back as
     the same double, then written positionally with at least one fraction
     digit: ``30.0``, ``20.333333333333332``, ``100000000.0``, ``0.00012``.
+    Each step is its own projection, so every step stays small generated code.
     """
+    x = F.col(col)
     digits, first_power = _significant(x)
-    n = F.length(digits)
+    staged = df.withColumns({"_pd_digits": digits, "_pd_power": first_power})
+    d, p = F.col("_pd_digits"), F.col("_pd_power")
 
     def rounded(k):
-        head = F.substr(digits, F.lit(1), k).cast("decimal(20,0)")
-        up = F.when(F.substr(digits, k + 1, F.lit(1)) >= F.lit("5"), F.lit(1)).otherwise(F.lit(0))
+        head = F.substr(d, F.lit(1), k).cast("decimal(20,0)")
+        up = F.when(F.substr(d, k + 1, F.lit(1)) >= F.lit("5"), F.lit(1)).otherwise(F.lit(0))
         return (head + up).cast("string")
 
     def reads_back(k):
-        return F.concat(rounded(k), F.lit("E"), (first_power - k + 1).cast("string")).cast("double") == F.abs(x)
-
-    k = F.coalesce(F.array_min(F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), reads_back)), n)
-    short = rounded(k)
+        return F.concat(rounded(k), F.lit("E"), (p - k + 1).cast("string")).cast("double") == F.abs(x)
+
+    # fewest digits that read back, tried in order
+    k = F.when(reads_back(F.lit(1)), F.lit(1))
+    for length in range(2, MAX_DIGITS + 1):
+        k = k.when(reads_back(F.lit(length)), F.lit(length))
+    staged = staged.withColumn("_pd_k", k.otherwise(F.length(d)))
+    staged = staged.withColumn("_pd_short", rounded(F.col("_pd_k")))
     # a carry (9.99 -> 10.0) adds a digit in front
-    power = first_power + F.length(short) - k
-    sig = F.regexp_replace(short, "0+$", "")
-    sig = F.when(sig == F.lit(""), F.lit("0")).otherwise(sig)
-    m = F.length(sig)
-    int_len = power + 1
+    staged = staged.withColumns({
+        "_pd_sig": F.regexp_replace(F.col("_pd_short"), "0+$", ""),
+        "_pd_int": p + F.length(F.col("_pd_short")) - F.col("_pd_k") + 1,
+    })
+    sig = F.when(F.col("_pd_sig") == F.lit(""), F.lit("0")).otherwise(F.col("_pd_sig"))
+    int_len, m = F.col("_pd_int"), F.length(sig)
     whole = F.when(
         m <= int_len, F.concat(sig, F.repeat(F.lit("0"), int_len - m), F.lit(".0"))
     ).otherwise(F.concat(F.substr(sig, F.lit(1), int_len), F.lit("."), F.substr(sig, int_len + 1)))
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -int_len), sig)
     body = F.when(int_len > 0, whole).otherwise(small)
     sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
-    return (
+    text = (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(x == 0, F.lit("0.0"))
         .otherwise(F.concat(sign, body))
     )
+    return staged.withColumn(out, text).drop("_pd_digits", "_pd_power", "_pd_k", "_pd_short", "_pd_sig", "_pd_int")
 
 
 def iso_date(d: Column) -> Column:
@@ -68,14 +81,16 @@ def iso_date(d: Column) -> Column:
     return F.date_format(d, "yyyy-MM-dd")
 
 
-def boro_line(window_start: Column, boros: Column) -> Column:
+def boro_item(boro: Column, avg_text: Column) -> Column:
+    """One borough entry of the report: ``(Bronx,24.2)``, from the mean's text."""
+    return F.concat(F.lit("("), boro, F.lit(","), avg_text, F.lit(")"))
+
+
+def boro_line(window_start: Column, items: Column) -> Column:
     """Borough-mean report line: ``2015-09-01; [(Bronx,24.2), (Queens,101.25)]``.
 
-    ``boros`` is a list of (boro, avg_delay) already in borough order.
+    ``items`` is the list of ``boro_item`` texts already in borough order.
     """
-    items = F.transform(
-        boros, lambda x: F.concat(F.lit("("), x["boro"], F.lit(","), plain_double(x["avg_delay"]), F.lit(")"))
-    )
     return F.concat(iso_date(window_start), F.lit("; ["), F.array_join(items, ", "), F.lit("]"))
 
 
@@ -96,13 +111,16 @@ def slot_line(window_start: Column, am: Column, pm: Column, am_label: str, pm_la
     return F.concat(iso_date(window_start), F.lit("; ["), items, F.lit("]"))
 
 
-def vendor_line(window_start: Column, ranking: Column) -> Column:
+def vendor_item(vendor: Column, score_text: Column) -> Column:
+    """One vendor entry of the report: ``A, 0.9`` (vendor text as is, commas included)."""
+    return F.concat(vendor, F.lit(", "), score_text)
+
+
+def vendor_line(window_start: Column, items: Column) -> Column:
     """Vendor ranking report line: ``2015-09-02; (A, 0.9 ,B, 0.5)``.
 
-    ``ranking`` is a list of (vendor, score) in rank order; vendor text is
-    written as is, commas included.
+    ``items`` is the list of ``vendor_item`` texts in rank order.
     """
-    items = F.transform(ranking, lambda x: F.concat(x["vendor"], F.lit(", "), plain_double(x["score"])))
     return F.concat(iso_date(window_start), F.lit("; ("), F.array_join(items, " ,"), F.lit(")"))
 
 

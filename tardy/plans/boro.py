@@ -66,13 +66,16 @@ def boro_report_lines(spark: SparkSession, tables_dir: str, grain: str) -> DataF
     per_boro = rows.groupBy(window_start(F.col("occurred_on"), grain).alias("window_start"), "boro").agg(
         F.avg("delay_min").alias("avg_delay"), F.max("arrived_at").alias("arrived_at")
     )
-    per_window = per_boro.groupBy("window_start").agg(
-        F.array_sort(F.collect_list(F.struct("boro", "avg_delay"))).alias("boros"),
+    # each mean is written in a plain projection, then the texts are listed in borough order
+    texts = render.with_plain_double(per_boro, "avg_delay", "avg_text")
+    items = texts.withColumn("item", render.boro_item(F.col("boro"), F.col("avg_text")))
+    per_window = items.groupBy("window_start").agg(
+        F.array_sort(F.collect_list(F.struct("boro", "item"))).alias("boros"),
         F.max("arrived_at").alias("newest_arrival"),
     )
     return per_window.select(
         "window_start",
-        render.boro_line(F.col("window_start"), F.col("boros")).alias("line"),
+        render.boro_line(F.col("window_start"), F.transform("boros", lambda x: x["item"])).alias("line"),
         render.latency_ns(F.col("newest_arrival")).alias("latency_ns"),
     )
 

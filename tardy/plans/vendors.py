@@ -62,10 +62,12 @@ def vendor_report_lines(spark: SparkSession, tables_dir: str, grain: str) -> Dat
         F.max("arrived_at").alias("newest_arrival")
     )
     ranked = top_vendors(agg.vendor_partials(rows, grain), TOP_VENDORS)
-    lists = ranking_list(ranked, ["window_start"], ["vendor", "score"])
+    texts = render.with_plain_double(ranked, "score", "score_text")
+    items = texts.withColumn("item", render.vendor_item(F.col("vendor"), F.col("score_text")))
+    lists = ranking_list(items, ["window_start"], ["item"])
     return lists.join(arrivals, "window_start").select(
         "window_start",
-        render.vendor_line(F.col("window_start"), F.col("ranking")).alias("line"),
+        render.vendor_line(F.col("window_start"), F.transform("ranking", lambda x: x["item"])).alias("line"),
         render.latency_ns(F.col("newest_arrival")).alias("latency_ns"),
     )
 

@@ -5,9 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
-
-from tardy.functions.render import plain_double
+from tardy.functions.render import with_plain_double
 
 
 def expected(x: float) -> str:
@@ -21,5 +19,5 @@ def test_plain_double_matches_shortest_text(spark):
     values += [rnd.randint(1, 10**6) / rnd.randint(1, 997) for _ in range(3000)]
     values += [rnd.randint(1, 10**9) * 10.0 ** rnd.randint(-12, 12) for _ in range(1000)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    for r in df.select("x", plain_double(F.col("x")).alias("s")).collect():
+    for r in with_plain_double(df, "x", "s").collect():
         assert r.s == expected(r.x), r.x
