@@ -39,16 +39,14 @@ def check_lines(lines: DataFrame, legacy: bool = False) -> DataFrame:
             F.get(F.col("parts"), DELAY_POS).alias("delay_text"),
         )
     else:
-        ok = well_formed(F.col("clean_line"))
+        shaped = body.withColumn("shape_ok", well_formed(F.col("clean_line")))
+        ok = F.col("shape_ok")
         rec = F.when(ok, quoted_fields(F.col("clean_line")))
-        fields = body.withColumn("rec", rec).select(
-            *LINE_KEYS, "line",
-            ok.alias("shape_ok"),
-            F.col("rec")[REPORT_FIELDS[REASON_POS]].alias("reason"),
-            F.col("rec")[REPORT_FIELDS[TIME_POS]].alias("time_text"),
-            F.col("rec")[REPORT_FIELDS[BORO_POS]].alias("boro"),
-            F.col("rec")[REPORT_FIELDS[VENDOR_POS]].alias("vendor"),
-            F.col("rec")[REPORT_FIELDS[DELAY_POS]].alias("delay_text"),
+        fields = shaped.withColumn("rec", rec).select(
+            *LINE_KEYS, "line", "shape_ok",
+            *[F.when(ok, F.coalesce(F.col("rec")[REPORT_FIELDS[pos]], F.lit(""))).alias(name)
+              for pos, name in ((REASON_POS, "reason"), (TIME_POS, "time_text"), (BORO_POS, "boro"),
+                                (VENDOR_POS, "vendor"), (DELAY_POS, "delay_text"))],
         )
     return ing.check_reports(fields, shape_ok=F.col("shape_ok"))
 

@@ -32,13 +32,13 @@ def well_formed(line: Column, n_fields: int = len(REPORT_FIELDS)) -> Column:
 
 
 def quoted_fields(line: Column, names=REPORT_FIELDS) -> Column:
-    """Struct of the line's fields, wrapping quotes removed; empty fields are ''.
+    """Struct of the line's fields, wrapping quotes removed; empty fields are null.
 
-    Meant for lines that pass ``well_formed``.
+    Meant for lines that pass ``well_formed``. Keep the struct as a column and
+    read fields from it (``coalesce(rec[name], '')``), so the parse runs once.
     """
     ddl = ", ".join(f"`{n}` STRING" for n in names)
-    parsed = F.from_csv(line, ddl, {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
-    return F.struct(*[F.coalesce(parsed[n], F.lit("")).alias(n) for n in names])
+    return F.from_csv(line, ddl, {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
 
 
 def legacy_fields(line: Column) -> Column:

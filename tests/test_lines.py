@@ -81,7 +81,7 @@ def test_standard_split_matches_brute_force(spark, data_dir):
         want = brute_force_fields(r.line)
         assert r.ok == (want is not None), r.line
         if want is not None:
-            assert list(r.rec) == want, r.line
+            assert [v if v is not None else "" for v in r.rec] == want, r.line
 
 
 def test_legacy_split_vectors(spark):
