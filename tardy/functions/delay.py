@@ -108,8 +108,9 @@ def with_delay_minutes(df: DataFrame, text_col: str, out_col: str = "delay_min")
 
     Computed in three generated-code projections: the text's runs (the only
     regular expressions, once per row), then the rule inputs, then the rule
-    chain. Filters on the result should go through ``evaluate_once`` so the
-    optimizer does not copy these projections into them.
+    chain. Filters on the result should go through
+    ``tardy.operators.barrier.evaluate_once`` so the optimizer does not copy
+    these projections into them.
     """
     staged = df.withColumns(_parts(F.col(text_col)))
     staged = staged.withColumns(_features(F.col("_s"), F.col("_nums"), F.col("_lits")))
@@ -118,21 +119,6 @@ def with_delay_minutes(df: DataFrame, text_col: str, out_col: str = "delay_min")
     return staged.withColumn(out_col, _in_int_range(F.col("_raw_minutes"))).drop(*helpers)
 
 
-def evaluate_once(df: DataFrame, computed: list[str]) -> DataFrame:
-    """Emit the ``computed`` columns through a one-row generator, a barrier for filter pushdown.
-
-    Catalyst pushes a filter below the projections that define its columns by
-    copying their expressions into the filter; for the delay rules that copy
-    re-runs every regular expression (and can exceed the generated-method
-    size limit). A filter on a generated column stays above the generator, so
-    the projections below run once per row and the filter reads their result.
-    The other columns pass beside the generator, so unused ones are still
-    pruned from the scan and filters on them still reach it.
-    """
-    others = [c for c in df.columns if c not in computed]
-    return df.select(*others, F.inline(F.array(F.struct(*[F.col(c) for c in computed]))))
-
-
 def normalize_delay(text: Column) -> Column:
     """Minutes (INT) for a free-text delay column; null when it cannot be read.
 

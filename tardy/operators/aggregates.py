@@ -77,14 +77,16 @@ def reason_count_map(counts: DataFrame) -> DataFrame:
     )
 
 
-def vendor_partials(rows: DataFrame, grain: str) -> DataFrame:
+def vendor_partials(rows: DataFrame, grain: str, with_arrival: bool = False) -> DataFrame:
     """Weighted report counts per (window_start, vendor), split by reason class.
 
     ``traffic``, ``mechanical`` and ``other`` are sums of severity weights;
-    ``reports`` is the row count.
+    ``reports`` is the row count. ``with_arrival`` adds ``arrived_at``, the
+    newest arrival among the rows.
     """
     w = severity_weight(F.col("delay_min"))
     reason = F.col("reason")
+    extra = [F.max("arrived_at").alias("arrived_at")] if with_arrival else []
     return (
         rows.groupBy(window_start(F.col("occurred_on"), grain).alias("window_start"), "vendor")
         .agg(
@@ -92,5 +94,6 @@ def vendor_partials(rows: DataFrame, grain: str) -> DataFrame:
             F.sum(F.when(reason == F.lit(MECHANICAL), w).otherwise(0)).cast("bigint").alias("mechanical"),
             F.sum(F.when(~reason.isin(TRAFFIC, MECHANICAL), w).otherwise(0)).cast("bigint").alias("other"),
             F.count(F.lit(1)).alias("reports"),
+            *extra,
         )
     )

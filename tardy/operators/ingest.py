@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tardy.functions.delay import evaluate_once, with_delay_minutes
+from tardy.functions.delay import with_delay_minutes
 from tardy.functions.time import parse_event_time
+from tardy.operators.barrier import evaluate_once
 from tardy.schemas import BORO_POS, DELAY_POS, REASON_POS, TIME_POS, VENDOR_POS
 
 # Reports whose cleaned delay exceeds this many minutes are rejected.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tardy.functions.time import AM_SLOT, PM_SLOT
+from tardy.operators.barrier import evaluate_once
 from tardy.operators.ranking import ranking_list
 
 
@@ -24,8 +25,12 @@ def slot_cogroup(ranked: DataFrame) -> DataFrame:
     the other. Both sides hold one row per window, so the join is small and
     bounded by the number of windows.
     """
-    am = slot_lists(ranked, AM_SLOT).withColumnRenamed("ranking", "am")
-    pm = slot_lists(ranked, PM_SLOT).withColumnRenamed("ranking", "pm")
+    # Without a barrier the slot filters are pushed below the ranking and each
+    # side re-reads and re-cleans the input; behind it both sides read the
+    # same ranked rows (one shared shuffle stage).
+    shared = evaluate_once(ranked, ranked.columns)
+    am = slot_lists(shared, AM_SLOT).withColumnRenamed("ranking", "am")
+    pm = slot_lists(shared, PM_SLOT).withColumnRenamed("ranking", "pm")
     return am.join(pm, "window_start", "full_outer").select("window_start", "am", "pm")
 
 

@@ -37,13 +37,17 @@ def top_vendors(partials: DataFrame, k: int = 5, legacy_limit: bool = False) ->
     scored = partials.withColumn(
         "tenths", score_tenths(F.col("traffic"), F.col("mechanical"), F.col("other"))
     )
-    ranked = top_k(scored, ["window_start"], [F.desc("tenths"), F.asc("vendor")], k)
     if legacy_limit:
-        # vendor counts per window, from one small aggregate joined on the window key
-        vendors = partials.groupBy("window_start").agg(F.count(F.lit(1)).alias("vendors"))
-        ranked = ranked.join(vendors, "window_start").where(
-            F.col("rank") <= legacy_list_length(F.col("vendors"), k)
+        # the vendor count comes from the same window pass as the rank, so the
+        # scores are computed once (a separate count would re-read the input)
+        w = Window.partitionBy("window_start")
+        ranked = (
+            scored.withColumn("vendors", F.count(F.lit(1)).over(w))
+            .withColumn("rank", F.row_number().over(w.orderBy(F.desc("tenths"), F.asc("vendor"))))
+            .where(F.col("rank") <= legacy_list_length(F.col("vendors"), k))
         )
+    else:
+        ranked = top_k(scored, ["window_start"], [F.desc("tenths"), F.asc("vendor")], k)
     return ranked.select(
         "window_start", "rank", "vendor", (F.col("tenths") / F.lit(10.0)).alias("score")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tardy.functions import render
 from tardy.functions.time import AM_SLOT, PM_SLOT, window_start
 from tardy.operators import aggregates as agg
+from tardy.operators.barrier import evaluate_once
 from tardy.operators.filters import slot_rows
 from tardy.operators.joins import slot_cogroup
 from tardy.operators.ranking import top_reasons
@@ -75,13 +76,18 @@ def split_week(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def slot_report_lines(spark: SparkSession, tables_dir: str, grain: str) -> DataFrame:
-    """Report lines ``window_start, line, latency_ns`` of the slot rankings."""
-    inc = load_incidents(spark, tables_dir, with_arrival=True)
-    rows = slot_rows(inc)
-    arrivals = rows.groupBy(
-        window_start(F.col("occurred_on"), grain).alias("window_start")
-    ).agg(F.max("arrived_at").alias("newest_arrival"))
-    paired = slot_cogroup(top_reasons(agg.reason_counts(rows, grain), TOP_REASONS))
+    """Report lines ``window_start, line, latency_ns`` of the slot rankings.
+
+    One scan: counts carry the newest arrival of their rows, and both the
+    ranking and the window's newest arrival read those shared counts.
+    """
+    rows = slot_rows(load_incidents(spark, tables_dir, with_arrival=True))
+    counts = rows.groupBy(window_start(F.col("occurred_on"), grain).alias("window_start"), "slot", "reason").agg(
+        F.count(F.lit(1)).alias("n"), F.max("arrived_at").alias("arrived_at")
+    )
+    shared = evaluate_once(counts, counts.columns)
+    arrivals = shared.groupBy("window_start").agg(F.max("arrived_at").alias("newest_arrival"))
+    paired = slot_cogroup(top_reasons(shared.drop("arrived_at"), TOP_REASONS))
     return paired.join(arrivals, "window_start").select(
         "window_start",
         render.slot_line(F.col("window_start"), F.col("am"), F.col("pm"), AM_SLOT, PM_SLOT).alias("line"),

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardy.functions import render
-from tardy.functions.time import window_start
 from tardy.operators import aggregates as agg
+from tardy.operators.barrier import evaluate_once
 from tardy.operators.filters import vendor_rows
 from tardy.operators.ranking import ranking_list, top_vendors
 from tardy.plans.ingest import load_incidents
@@ -56,12 +56,16 @@ def vendor_rank_legacy_week(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vendor_report_lines(spark: SparkSession, tables_dir: str, grain: str) -> DataFrame:
-    """Report lines ``window_start, line, latency_ns`` of the vendor ranking."""
+    """Report lines ``window_start, line, latency_ns`` of the vendor ranking.
+
+    One scan: the partial sums carry the newest arrival of their rows, and
+    both the ranking and the window's newest arrival read those shared sums.
+    """
     rows = vendor_rows(load_incidents(spark, tables_dir, with_arrival=True))
-    arrivals = rows.groupBy(window_start(F.col("occurred_on"), grain).alias("window_start")).agg(
-        F.max("arrived_at").alias("newest_arrival")
-    )
-    ranked = top_vendors(agg.vendor_partials(rows, grain), TOP_VENDORS)
+    partials = agg.vendor_partials(rows, grain, with_arrival=True)
+    shared = evaluate_once(partials, partials.columns)
+    arrivals = shared.groupBy("window_start").agg(F.max("arrived_at").alias("newest_arrival"))
+    ranked = top_vendors(shared.drop("arrived_at"), TOP_VENDORS)
     texts = render.with_plain_double(ranked, "score", "score_text")
     items = texts.withColumn("item", render.vendor_item(F.col("vendor"), F.col("score_text")))
     lists = ranking_list(items, ["window_start"], ["item"])

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tardy.functions.delay import evaluate_once, is_whole_number
+from tardy.functions.delay import is_whole_number
 from tardy.functions.time import END_MARKER_TIME, parse_event_time
+from tardy.operators.barrier import evaluate_once
 from tardy.schemas import FEED_MESSAGE, JSON_RECORD
 
 BORO_TOPIC = "delays.boro"
