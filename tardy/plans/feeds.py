@@ -61,11 +61,17 @@ def feed_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def json_to_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows read back from JSON text; non-JSON input gives nulls and ``parsed`` false.
 
-    The input is the JSON of ``feed_to_json`` plus every raw message value.
+    The input is the JSON of ``feed_to_json`` plus every raw message value,
+    both taken from one read of the feed: each message yields its JSON (when
+    valid) and its raw value.
     """
-    as_json = feed_to_json(spark, tables_dir).select("message_id", F.col("json").alias("text"))
-    raw = feeds.read_feed_table(spark, feeds_path(tables_dir)).select("message_id", F.col("value").alias("text"))
-    return feeds.from_json_record(as_json.unionByName(raw), "text")
+    decoded = decoded_feeds(spark, tables_dir)
+    as_json = feeds.to_json_record(decoded, keep_invalid=True)
+    texts = as_json.select(
+        "message_id",
+        F.explode(F.array_compact(F.array(F.col("json"), F.col("value")))).alias("text"),
+    )
+    return feeds.from_json_record(texts, "text")
 
 
 def publish_query_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -96,7 +96,7 @@ def decode(messages: DataFrame) -> DataFrame:
     decoded = messages.select(
         "message_id",
         "topic",
-        *[c for c in ("publish_time",) if c in messages.columns],
+        *[c for c in ("publish_time", "value") if c in messages.columns],
         occurred_on.alias("occurred_on"),
         F.when(shape_ok, _field(topic, parts, "boro")).alias("boro"),
         F.when(shape_ok, _field(topic, parts, "reason")).alias("reason"),
@@ -122,22 +122,22 @@ def iso_time_text(ts: Column) -> Column:
     )
 
 
-def to_json_record(decoded: DataFrame) -> DataFrame:
-    """``message_id, topic, json``: one JSON object per ok message with its topic's keys."""
-    ok = decoded.where(F.col("ok"))
-    return ok.select(
-        "message_id",
-        "topic",
-        F.to_json(
-            F.struct(
-                iso_time_text(F.col("occurred_on")).alias("occurred_on"),
-                F.col("boro"),
-                F.col("reason"),
-                F.col("vendor"),
-                F.col("delay_min"),
-            )
-        ).alias("json"),
-    )
+def to_json_record(decoded: DataFrame, keep_invalid: bool = False) -> DataFrame:
+    """``message_id, topic, json``: one JSON object per ok message with its topic's keys.
+
+    With ``keep_invalid`` every message is kept, ``json`` is null for invalid
+    ones, and the raw ``value`` is carried along.
+    """
+    rows = decoded if keep_invalid else decoded.where(F.col("ok"))
+    json = F.to_json(F.struct(
+        iso_time_text(F.col("occurred_on")).alias("occurred_on"),
+        F.col("boro"),
+        F.col("reason"),
+        F.col("vendor"),
+        F.col("delay_min"),
+    ))
+    extra = ["value"] if keep_invalid else []
+    return rows.select("message_id", "topic", F.when(F.col("ok"), json).alias("json"), *extra)
 
 
 def from_json_record(texts: DataFrame, text_col: str = "json") -> DataFrame:
