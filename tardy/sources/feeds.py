@@ -79,28 +79,39 @@ def decode(messages: DataFrame) -> DataFrame:
     does not carry are null. Messages on unknown topics are ``bad_shape``.
     """
     topic = F.col("topic")
-    parts = F.split(F.col("value"), ";", -1)
-    shape_ok = F.coalesce(F.size(parts) == _expected_fields(topic), F.lit(False))
-    time_text = _field(topic, parts, "occurred_on")
-    delay_text = _field(topic, parts, "delay_min")
+    passthrough = [c for c in ("publish_time", "value") if c in messages.columns]
+    # stage 1: split once; stage 2: pick fields by topic; stage 3: parse and check
+    staged = messages.select("message_id", "topic", *passthrough,
+                             F.split(F.col("value"), ";", -1).alias("_parts"))
+    parts = F.col("_parts")
+    staged = staged.select(
+        "message_id", "topic", *passthrough,
+        F.coalesce(F.size(parts) == _expected_fields(topic), F.lit(False)).alias("_shape_ok"),
+        *[_field(topic, parts, n).alias(f"_{n}") for n in ("occurred_on", "delay_min", "boro", "reason", "vendor")],
+    )
+    shape_ok = F.col("_shape_ok")
+    time_text, delay_text = F.col("_occurred_on"), F.col("_delay_min")
     has_delay = topic.isin(BORO_TOPIC, VENDOR_TOPIC)
-    occurred_on = F.when(shape_ok, parse_event_time(time_text))
-    delay_ok = is_whole_number(delay_text)
+    staged = staged.withColumns({
+        "_ts": F.when(shape_ok, parse_event_time(time_text)),
+        "_delay_ok": F.coalesce(is_whole_number(delay_text), F.lit(False)),
+    })
+    occurred_on, delay_ok = F.col("_ts"), F.col("_delay_ok")
     delay_min = F.when(shape_ok & has_delay & delay_ok, delay_text.cast("int"))
     check = (
         F.when(~shape_ok, F.lit(BAD_SHAPE))
         .when(occurred_on.isNull(), F.lit(BAD_TIME))
-        .when(has_delay & ~F.coalesce(delay_ok, F.lit(False)), F.lit(BAD_DELAY))
+        .when(has_delay & ~delay_ok, F.lit(BAD_DELAY))
         .otherwise(F.lit(OK))
     )
-    decoded = messages.select(
+    decoded = staged.select(
         "message_id",
         "topic",
-        *[c for c in ("publish_time", "value") if c in messages.columns],
+        *passthrough,
         occurred_on.alias("occurred_on"),
-        F.when(shape_ok, _field(topic, parts, "boro")).alias("boro"),
-        F.when(shape_ok, _field(topic, parts, "reason")).alias("reason"),
-        F.when(shape_ok, _field(topic, parts, "vendor")).alias("vendor"),
+        F.when(shape_ok, F.col("_boro")).alias("boro"),
+        F.when(shape_ok, F.col("_reason")).alias("reason"),
+        F.when(shape_ok, F.col("_vendor")).alias("vendor"),
         delay_min.alias("delay_min"),
         check.alias("check"),
     )
@@ -146,11 +157,15 @@ def from_json_record(texts: DataFrame, text_col: str = "json") -> DataFrame:
     ``parsed`` is true only for text that is a JSON object read without error.
     """
     schema = T.StructType([*JSON_RECORD.fields, T.StructField("_corrupt", T.StringType(), True)])
-    rec = F.from_json(F.col(text_col), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     is_object = F.ltrim(F.col(text_col)).startswith("{")
-    parsed = F.coalesce(is_object & rec.isNotNull() & rec["_corrupt"].isNull(), F.lit(False))
+    # only text that opens an object is parsed: failing parses are costly
+    rec = F.when(is_object, F.from_json(F.col(text_col), schema,
+                                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}))
     keep = [c for c in texts.columns if c != text_col]
-    return texts.select(
+    staged = texts.select(*keep, rec.alias("_rec"))
+    rec = F.col("_rec")
+    parsed = F.coalesce(rec.isNotNull() & rec["_corrupt"].isNull(), F.lit(False))
+    return staged.select(
         *keep,
         *[F.when(parsed, rec[f.name]).alias(f.name) for f in JSON_RECORD.fields],
         parsed.alias("parsed"),
