@@ -60,13 +60,15 @@ def prior_max(df: DataFrame, group: list[str], order: str, value: str, out: str,
 
 
 def dense_sequence(df: DataFrame, group: list[str], order: list[str], chunk_key: Column,
-                   out: str, start: int = 1) -> DataFrame:
+                   out: str, start: int = 1, with_total: bool = False):
     """Add ``out``: the row's position (from ``start``) within its group along ``order``.
 
     ``chunk_key`` must be non-decreasing along ``order`` (for example the
     source file and a row-index bucket); each chunk is numbered on its own
     and offset by the row counts of the chunks before it. The input is
-    checkpointed once, since it is read twice (chunk sizes, rows).
+    checkpointed once, since it is read twice (chunk sizes, rows). With
+    ``with_total`` it returns ``(numbered, total_rows)``, the total summed from
+    the small per-chunk table.
     """
     chunked = materialize(df.withColumn("_chunk", chunk_key))
     keys = [*group, "_chunk"]
@@ -76,6 +78,9 @@ def dense_sequence(df: DataFrame, group: list[str], order: list[str], chunk_key:
     within = Window.partitionBy(*keys).orderBy(*order)
     numbered = chunked.withColumn("_pos", F.row_number().over(within))
     joined = numbered.join(offsets, keys, "left")
-    return joined.withColumn(out, (F.col("_offset") + F.col("_pos") + F.lit(start - 1)).cast("bigint")).drop(
+    numbered = joined.withColumn(out, (F.col("_offset") + F.col("_pos") + F.lit(start - 1)).cast("bigint")).drop(
         "_chunk", "_offset", "_pos"
     )
+    if with_total:
+        return numbered, sizes.agg(F.sum("_size")).first()[0] or 0
+    return numbered

@@ -90,7 +90,7 @@ def publish_query_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = ing.check_reports(ing.report_fields(raw, keep=("src_file", "src_row")))
     rows = ing.accepted(checked, keep=keep)
     chunk = F.struct(F.col("src_file"), (F.col("src_row") / F.lit(ROWS_PER_CHUNK)).cast("bigint"))
-    numbered = dense_sequence(rows, [], ["src_file", "src_row"], chunk, "seq")
+    numbered, last = dense_sequence(rows, [], ["src_file", "src_row"], chunk, "seq", with_total=True)
     fields = {
         "occurred_on": F.col("time_text"), "boro": F.col("boro"), "reason": F.col("reason"),
         "vendor": F.col("vendor"), "delay_min": F.col("delay_min"),
@@ -101,7 +101,6 @@ def publish_query_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.struct(F.lit(t).alias("topic"), feeds.payload(t, fields).alias("value")) for t in feeds.TOPICS
         ])).alias("m"),
     ).select("m.topic", "seq", "m.value")
-    last = numbered.agg(F.max("seq").alias("n")).first()["n"] or 0  # reads the checkpointed rows
     markers = spark.createDataFrame(
         [(t, last + 1, feeds.end_marker_payload(t)) for t in feeds.TOPICS], "topic string, seq bigint, value string"
     )

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tardy.functions.scoring import MECHANICAL, TRAFFIC, score_tenths, severity_weight
 from tardy.functions.time import AM_SLOT, PM_SLOT
+from tardy.operators.barrier import evaluate_once
 from tardy.operators.filters import boro_rows, slot_rows, vendor_rows
 from tardy.sources import feeds
 from tardy.streaming.windows import start_date, window_of, with_event_time
@@ -113,8 +114,9 @@ def top_reasons_stream(decoded: DataFrame, grain: str, k: int = 3) -> DataFrame:
     return ranked.select(start_date(F.col("w")).alias("window_start"), "slot", "rank", "reason", "n")
 
 
-def _slot_ranking(decoded: DataFrame, grain: str, slot: str, k: int) -> DataFrame:
-    counts = reason_count_stream(decoded, grain, slot)
+def _slot_ranking(rows: DataFrame, grain: str, slot: str, k: int) -> DataFrame:
+    counts = rows.where(F.col("slot") == F.lit(slot)).groupBy(window_of(grain).alias("w"), "reason").agg(
+        F.count(F.lit(1)).alias("n"))
     listed = _top_k_list(counts, ["w"], "reason", -F.col("n"), ["reason", "n"], k)
     return listed.select("w", F.transform("_top", lambda e: F.struct(e["reason"].alias("reason"),
                                                                       e["n"].alias("n"))).alias("ranking"))
@@ -123,12 +125,16 @@ def _slot_ranking(decoded: DataFrame, grain: str, slot: str, k: int) -> DataFram
 def split_stream(decoded: DataFrame, grain: str, k: int = 3) -> DataFrame:
     """``window_start, am, pm``: each slot ranked on its own branch, paired by window.
 
-    The two branches are joined with a full outer stream-stream join on the
-    window, so a window with one slot is emitted with a null for the other
-    once the watermark passes it.
+    Both slots share one watermark, taken before the split: the slot filters
+    sit behind a generator barrier, so the optimizer cannot push them below
+    the watermark (each branch would then track only its own slot's times and
+    the query would wait for the slower one). The two branches are joined with
+    a full outer stream-stream join on the window, so a window with one slot
+    is emitted with a null for the other once the watermark passes it.
     """
-    am = _slot_ranking(decoded, grain, AM_SLOT, k).select(F.col("w").alias("w_am"), F.col("ranking").alias("am"))
-    pm = _slot_ranking(decoded, grain, PM_SLOT, k).select(F.col("w").alias("w_pm"), F.col("ranking").alias("pm"))
+    rows = evaluate_once(with_event_time(slot_rows(decoded), grain), ["slot"])
+    am = _slot_ranking(rows, grain, AM_SLOT, k).select(F.col("w").alias("w_am"), F.col("ranking").alias("am"))
+    pm = _slot_ranking(rows, grain, PM_SLOT, k).select(F.col("w").alias("w_pm"), F.col("ranking").alias("pm"))
     joined = am.join(pm, F.col("w_am") == F.col("w_pm"), "full_outer")
     return joined.select(
         start_date(F.coalesce(F.col("w_am"), F.col("w_pm"))).alias("window_start"), "am", "pm"

@@ -79,3 +79,17 @@ def test_published_feeds(spark, data_dir, folder):
     assert per_topic == {tp: (n + 1, 1, n + 1) for tp in ("delays.boro", "delays.reason", "delays.vendor")}
     last = pub.where(F.col("seq") == n + 1).where("topic = 'delays.reason'").first().value
     assert last == "Poison;3020-09-30T07:42:00.000"
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("grain", ["day", "week"])
+def test_live_split_explodes_to_live_top_reasons(spark, data_dir, folder, grain):
+    from tardy.plans import live
+
+    t = os.path.join(data_dir, folder)
+    s = live.run_feed_query(spark, t, "split", grain)
+    exploded = s.select("window_start", F.lit("AM : 5:00-11:59").alias("slot"),
+                        F.posexplode("am").alias("p", "e")).unionByName(
+        s.select("window_start", F.lit("PM : 12:00-19:00").alias("slot"), F.posexplode("pm").alias("p", "e")))
+    got = exploded.select("window_start", "slot", (F.col("p") + 1).cast("int").alias("rank"), "e.reason", "e.n")
+    assert rows(got) == rows(live.run_feed_query(spark, t, "top_reasons", grain))
