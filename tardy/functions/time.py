@@ -82,17 +82,3 @@ def window_end(start: Column, grain: str) -> Column:
         raise ValueError(f"unknown grain {grain!r}; expected one of {GRAINS}")
     return F.to_timestamp(end)
 
-
-def stream_window(ts: Column, grain: str) -> Column:
-    """Window expression for streaming aggregation.
-
-    ``day`` and ``week`` are Spark tumbling windows (both aligned to the epoch,
-    so weeks start on Thursday). Spark has no calendar-month window, so for
-    ``month`` the caller groups a month-truncated time; see
-    ``tardy.streaming.windows``.
-    """
-    if grain == "day":
-        return F.window(ts, "1 day")
-    if grain == "week":
-        return F.window(ts, "7 days")
-    raise ValueError("use tardy.streaming.windows.month_key for monthly streams")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tardy.functions.scoring import MECHANICAL, TRAFFIC, severity_weight
+from tardy.functions.scoring import MECHANICAL, OTHER, TRAFFIC, reason_class, severity_weight
 from tardy.functions.time import window_start, window_start_of_date
 
 
@@ -84,16 +84,18 @@ def vendor_partials(rows: DataFrame, grain: str, with_arrival: bool = False) ->
     ``reports`` is the row count. ``with_arrival`` adds ``arrived_at``, the
     newest arrival among the rows.
     """
-    w = severity_weight(F.col("delay_min"))
-    reason = F.col("reason")
     extra = [F.max("arrived_at").alias("arrived_at")] if with_arrival else []
     return (
         rows.groupBy(window_start(F.col("occurred_on"), grain).alias("window_start"), "vendor")
-        .agg(
-            F.sum(F.when(reason == F.lit(TRAFFIC), w).otherwise(0)).cast("bigint").alias("traffic"),
-            F.sum(F.when(reason == F.lit(MECHANICAL), w).otherwise(0)).cast("bigint").alias("mechanical"),
-            F.sum(F.when(~reason.isin(TRAFFIC, MECHANICAL), w).otherwise(0)).cast("bigint").alias("other"),
-            F.count(F.lit(1)).alias("reports"),
-            *extra,
-        )
+        .agg(*class_weight_sums(), F.count(F.lit(1)).alias("reports"), *extra)
     )
+
+
+def class_weight_sums():
+    """``traffic``, ``mechanical``, ``other``: severity-weight sums per reason class (BIGINT)."""
+    w = severity_weight(F.col("delay_min"))
+    cls = reason_class(F.col("reason"))
+    return [
+        F.sum(F.when(cls == F.lit(name), w).otherwise(0)).cast("bigint").alias(alias)
+        for name, alias in ((TRAFFIC, "traffic"), (MECHANICAL, "mechanical"), (OTHER, "other"))
+    ]

@@ -15,14 +15,6 @@ REASON_POS, TIME_POS, BORO_POS, VENDOR_POS, DELAY_POS = 5, 7, 9, 10, 11
 
 RAW_REPORT = T.StructType([T.StructField(n, T.StringType(), True) for n in REPORT_FIELDS])
 
-INCIDENT = T.StructType([
-    T.StructField("occurred_on", T.TimestampType(), True),
-    T.StructField("boro", T.StringType(), False),
-    T.StructField("reason", T.StringType(), False),
-    T.StructField("vendor", T.StringType(), False),
-    T.StructField("delay_min", T.IntegerType(), True),
-])
-
 REPORT_LINE = T.StructType([
     T.StructField("file_name", T.StringType(), False),
     T.StructField("line_no", T.LongType(), False),
@@ -50,8 +42,3 @@ JSON_RECORD = T.StructType([
     T.StructField("vendor", T.StringType(), True),
     T.StructField("delay_min", T.IntegerType(), True),
 ])
-
-RANK_ENTRY = T.ArrayType(T.StructType([
-    T.StructField("reason", T.StringType(), True),
-    T.StructField("n", T.LongType(), True),
-]))

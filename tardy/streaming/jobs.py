@@ -20,8 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tardy.functions.scoring import MECHANICAL, TRAFFIC, score_tenths, severity_weight
+from tardy.functions.scoring import score_tenths
 from tardy.functions.time import AM_SLOT, PM_SLOT
+from tardy.operators.aggregates import class_weight_sums
 from tardy.operators.barrier import evaluate_once
 from tardy.operators.filters import boro_rows, slot_rows, vendor_rows
 from tardy.sources import feeds
@@ -83,13 +84,8 @@ def boro_delay_stream(decoded: DataFrame, grain: str) -> DataFrame:
 def vendor_rank_stream(decoded: DataFrame, grain: str, k: int = 5) -> DataFrame:
     """``window_start, rank, vendor, score``: top k vendors per closed window."""
     rows = with_event_time(vendor_rows(decoded), grain)
-    w = severity_weight(F.col("delay_min"))
-    reason = F.col("reason")
-    partials = rows.groupBy(window_of(grain).alias("w"), "vendor").agg(
-        F.sum(F.when(reason == F.lit(TRAFFIC), w).otherwise(0)).alias("t"),
-        F.sum(F.when(reason == F.lit(MECHANICAL), w).otherwise(0)).alias("m"),
-        F.sum(F.when(~reason.isin(TRAFFIC, MECHANICAL), w).otherwise(0)).alias("o"),
-    ).withColumn("tenths", score_tenths(F.col("t"), F.col("m"), F.col("o")))
+    partials = rows.groupBy(window_of(grain).alias("w"), "vendor").agg(*class_weight_sums()).withColumn(
+        "tenths", score_tenths(F.col("traffic"), F.col("mechanical"), F.col("other")))
     ranked = _top_k(partials, ["w"], "vendor", -F.col("tenths"), ["vendor", "tenths"], k)
     return ranked.select(
         start_date(F.col("w")).alias("window_start"), "rank", "vendor",

@@ -10,7 +10,8 @@ changed ones, so every micro-batch (in ``foreachBatch``):
 2. re-ranks only the windows it touched, reading only the month folders
    that hold them;
 3. writes one changelog revision per touched window under
-   ``changelog/batch_id=<id>``.
+   ``changelog/batch_id=<id>``, and the same revisions as ``key; value``
+   text lines under ``changelog_text/batch_id=<id>``.
 
 Every write of batch ``N`` replaces exactly what an earlier attempt of batch
 ``N`` wrote, and reads only batches up to ``N``, so a retried batch gives the
@@ -111,7 +112,14 @@ class RankingChangelog:
             F.date_format("window_start", "yyyy-MM-dd").alias("key"),
             changelog_value(F.col("am"), F.col("pm"), self.variant).alias("value"),
         )
-        revision.coalesce(1).write.mode("overwrite").parquet(f"{self.changelog_dir}/batch_id={batch_id}")
+        revision = materialize_batch(revision, f"{self.changelog_dir}/batch_id={batch_id}")
+        changelog_lines(revision).write.mode("overwrite").text(f"{self.store_dir}/changelog_text/batch_id={batch_id}")
+
+
+def materialize_batch(df: DataFrame, path: str) -> DataFrame:
+    """Write one batch's revisions as a single file at ``path`` and read them back."""
+    df.coalesce(1).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_changelog(spark: SparkSession, store_dir: str) -> DataFrame:

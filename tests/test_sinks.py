@@ -34,3 +34,13 @@ def test_ingest_writes_incidents_and_quarantine_once(spark, data_dir, scratch_di
     want = ingest.ingest_counts(spark, tables).first()
     assert counts["total"] == want.total and counts.get("ok", 0) == want.accepted
     assert counts.get("no_delay", 0) == want.no_delay and counts.get("bad_time", 0) == want.bad_time
+
+
+def test_publish_to_files_gives_one_folder_per_topic(spark, data_dir, scratch_dir):
+    from tardy.plans import feeds
+    from tardy.sources.sinks import publish
+
+    out = os.path.join(scratch_dir, "topics")
+    publish(feeds.publish_query_feeds(spark, os.path.join(data_dir, "sf0.001")).select("topic", "value"), "file", out)
+    assert sorted(p for p in os.listdir(out) if p.startswith("topic=")) == [
+        "topic=delays.boro", "topic=delays.reason", "topic=delays.vendor"]

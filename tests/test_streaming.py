@@ -85,3 +85,13 @@ def test_stream_ingest_equals_batch_ingest(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     assert sorted(map(tuple, live.stream_ingest_report_lines(spark, tables).collect())) == sorted(
         map(tuple, lines.ingest_report_lines(spark, tables).collect()))
+
+
+def test_running_changelog_text_lines(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    base = live._run_dirs(spark, "changelog-text")[0]
+    runner.run_to_end(spark, "running_join", "day", "file", tables, base, base + "-ck",
+                      {"pathGlobFilter": "feed_messages.parquet"})
+    text = spark.read.text(os.path.join(base, "changelog_text"))
+    assert text.count() == spark.read.parquet(os.path.join(base, "changelog")).count() > 0
+    assert text.where(~F.col("value").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}; ")).count() == 0
