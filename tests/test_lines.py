@@ -6,6 +6,7 @@ import csv
 import io
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tardy.plans.lines import check_lines
@@ -71,8 +72,9 @@ ODD_LINES = [
 ]
 
 
-def test_standard_split_matches_brute_force(spark, data_dir):
-    lines = spark.read.parquet(os.path.join(data_dir, "sf0.001", "report_lines.parquet"))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_standard_split_matches_brute_force(spark, data_dir, folder):
+    lines = spark.read.parquet(os.path.join(data_dir, folder, "report_lines.parquet"))
     texts = [r.line.rstrip("\r") for r in lines.where("line_no <> 1").collect()] + ODD_LINES
     df = spark.createDataFrame([(t,) for t in texts], "line string")
     got = df.select("line", well_formed(F.col("line")).alias("ok"),
