@@ -39,3 +39,19 @@ def test_borough_scan_reads_only_used_columns(spark, data_dir):
 def test_rankings_limit_before_the_shuffle(spark, data_dir):
     plan = plan_text(reasons.top_reasons_day(spark, os.path.join(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+SINGLE_SCAN_JOBS = [
+    boro.boro_delay_all_grains, boro.boro_report_lines_day, reasons.split_day, reasons.top_reasons_all_grains,
+    reasons.slot_report_lines_week, vendors.vendor_rank_legacy_week, vendors.vendor_report_lines_day,
+    feeds.json_to_records, ingest.ingest_counts,
+]
+
+
+@pytest.mark.parametrize("job", SINGLE_SCAN_JOBS, ids=lambda j: j.__name__)
+def test_branches_share_one_scan(spark, data_dir, job):
+    df = job(spark, os.path.join(data_dir, "sf0.001"))
+    df.collect()
+    plan = plan_text(df)
+    final = plan[plan.find("Final Plan"):plan.find("Initial Plan")] if "Initial Plan" in plan else plan
+    assert final.count("FileScan") == 1, final
