@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 4 << 20
@@ -24,32 +24,38 @@ def chunk_count(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> int:
     return int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // chunk_bytes + 1
 
 
-def in_chunks(docs: DataFrame, chunks: int) -> DataFrame:
-    """``chunk, doc_id, body``: each document with its UTF-8 text and its chunk."""
+def in_chunks(docs: DataFrame, chunks: int, *more: Column) -> DataFrame:
+    """``chunk, doc_id, body``: each document with its UTF-8 text and its chunk; and further columns."""
     return docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int").alias("chunk"),
         "doc_id",
         F.col("text").cast("binary").alias("body"),
+        *more,
     )
 
 
 def pack(values: np.ndarray) -> bytes:
-    """64-bit integers as eight byte planes; planes of zeros compress to nothing."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Integers from 0 on, in as many bytes each as the largest needs; the first byte says how many."""
+    width = max(1, -(-int(values.max()).bit_length() // 8))
+    return bytes([width]) + values.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
 
 
 def unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    narrow = np.frombuffer(data, np.uint8, offset=1).reshape(-1, data[0])
+    wide = np.zeros((len(narrow), 8), np.uint8)
+    wide[:, : data[0]] = narrow
+    return wide.view(kind).ravel()
 
 
-def totals(chunked: DataFrame, chunks: int, keys_of: Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def totals(chunked: DataFrame, chunks: int, keys_of: Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray]], top: int = 0) -> DataFrame:
     """Add up each key's weight over all chunks.
 
     ``keys_of`` gives a chunk's keys (uint64, repeats allowed) and weights. The
     result has rows ``chunk, part, totals`` with the total weights of the
-    chunk's distinct keys in ascending key order (see ``chunk_totals``), and in
-    ``n_keys`` and ``weight`` the number of keys of positive weight and the sum
-    of weights of the key range, stated once per range and 0 elsewhere.
+    chunk's distinct keys in ascending key order (see ``chunk_totals``). Stated
+    once per key range, and 0 or null elsewhere, are ``n_keys`` and ``weight``,
+    the number of keys of positive weight and the sum of weights, and ``top``,
+    the ``top`` keys of most weight.
     """
     edges = np.array([k * 2**64 // chunks for k in range(1, chunks)], np.uint64)
 
@@ -71,8 +77,10 @@ def totals(chunked: DataFrame, chunks: int, keys_of: Callable[[pd.DataFrame], tu
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         blocks = [np.cumsum(unpack(x, np.uint64), dtype=np.uint64) for x in rows["keys"]]
         weights = np.concatenate([unpack(x) for x in rows["weights"]])
-        _, where = np.unique(np.concatenate(blocks), return_inverse=True)
+        keys, where = np.unique(np.concatenate(blocks), return_inverse=True)
         sums = np.bincount(where, weights).astype(np.int64)
+        best = np.lexsort((keys, -sums))[:top]
+        heavy = [{"key": k, "weight": n} for k, n in zip(keys[best].view(np.int64).tolist(), sums[best].tolist(), strict=True) if n]
         ends = np.cumsum([len(x) for x in blocks])
         once = np.arange(len(rows)) == 0
         return pd.DataFrame(
@@ -82,6 +90,7 @@ def totals(chunked: DataFrame, chunks: int, keys_of: Callable[[pd.DataFrame], tu
                 "totals": [pack(x) for x in np.split(sums[where], ends[:-1])],
                 "n_keys": once * int((sums > 0).sum()),
                 "weight": once * int(sums.sum()),
+                "top": [heavy if x else None for x in once],
             }
         )
 
@@ -89,7 +98,7 @@ def totals(chunked: DataFrame, chunks: int, keys_of: Callable[[pd.DataFrame], tu
         chunked.groupBy("chunk")
         .applyInPandas(spread, "part int, chunk int, keys binary, weights binary")
         .groupBy("part")
-        .applyInPandas(add_up, "chunk int, part int, totals binary, n_keys long, weight long")
+        .applyInPandas(add_up, "chunk int, part int, totals binary, n_keys long, weight long, top array<struct<key:long,weight:long>>")
     )
 
 

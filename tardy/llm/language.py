@@ -156,11 +156,11 @@ def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
     letter, or a model without languages gives ``und`` with score 0. No other
     column than ``text`` is looked at.
     """
-    model = docs.sparkSession.sparkContext.broadcast(trees)
+    model = docs.sparkSession.sparkContext.broadcast((trees.langs, trees.nodes, trees.costs, trees.escapes))
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(bodies: pd.Series) -> pd.DataFrame:
-        trees, out = model.value, []
+        trees, out = ContextTrees(*model.value), []
         for body in bodies:
             if body is None or not trees.langs:
                 out.append((UNDETERMINED, 0.0))

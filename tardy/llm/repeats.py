@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
 from itertools import compress
 
 import numpy as np
@@ -17,9 +16,8 @@ from tardy.session import read_table
 WINDOW_WORDS = 35
 
 
-@lru_cache(2)
 def _powers(base: int, length: int) -> np.ndarray:
-    return np.multiply.accumulate(np.r_[np.uint64(1), np.full(length, base, np.uint64)])
+    return np.multiply.accumulate(np.r_[np.uint64(1), np.full(length - 1, base, np.uint64)])
 
 
 def window_hashes(hashes: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -34,10 +32,8 @@ def window_hashes(hashes: np.ndarray, lengths: np.ndarray, width: int) -> tuple[
     starts = np.flatnonzero(room)
     if not len(starts):
         return starts, np.zeros(0, np.uint64)
-    length = 1 << (n - 1).bit_length()  # few lengths, so that the powers are remembered
-    sums = np.r_[np.uint64(0), np.cumsum(hashes * _powers(int(MULTIPLIER), length)[:n], dtype=np.uint64)]
-    inverse = _powers(pow(int(MULTIPLIER), -1, 2**64), length)
-    return starts, (sums[starts + width] - sums[starts]) * inverse[starts]
+    sums = np.r_[np.uint64(0), np.cumsum(hashes * _powers(int(MULTIPLIER), n), dtype=np.uint64)]
+    return starts, (sums[starts + width] - sums[starts]) * _powers(pow(int(MULTIPLIER), -1, 2**64), n)[starts]
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
