@@ -32,11 +32,11 @@ def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
 
 
 def _ranks(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """Inverted files: for each pivot, its rank in every vector's order, ``PREFIX`` where it is farther."""
+    """Inverted files: for each pivot, how far up it stands in every vector's order; 0 beyond the first ``PREFIX``."""
     order = np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")
     ranks = np.empty_like(order)
     np.put_along_axis(ranks, order, np.arange(len(pivots))[None, :], axis=1)
-    return np.ascontiguousarray(np.minimum(ranks, PREFIX).T.astype(np.int16))
+    return np.ascontiguousarray(np.maximum(PREFIX - ranks, 0).T.astype(np.int16))
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
@@ -73,13 +73,12 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
             files, orders = _ranks(_lifted(own, longest), pivots), _ranks(np.column_stack([wanted, np.zeros(len(wanted))]), pivots)
             most = min(len(ids), max(20 * k, int(RERANKED * len(ids)) + 1))
             for query, vector, order in zip(asking["vec_id"], wanted, orders.T, strict=True):
-                # PREFIX - max(rank, rank) over shared pivots: half of what the footrule distance falls short of its maximum
-                alike = np.zeros(len(ids), np.int16)
-                for pivot in np.flatnonzero(order < PREFIX):
-                    alike += PREFIX - np.maximum(files[pivot], order[pivot])
+                # the lower standing, over shared pivots: half of what the footrule distance falls short of its maximum
+                held = order > 0
+                alike = np.minimum(files[held], order[held, None]).sum(axis=0, dtype=np.int16)
                 near = np.sort(np.argsort(-alike, kind="stable")[:most])
                 near = near[ids[near] != query]
-                scores = (own[near] * vector).sum(axis=1)
+                scores = np.einsum("ij,j->i", own[near], vector)
                 best = np.argsort(-scores, kind="stable")[:k]
                 found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near[best]], "score": scores[best]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
