@@ -56,7 +56,7 @@ def _features(s: Column, nums: Column, lits: Column) -> dict[str, Column]:
         return F.when(v <= F.lit(INT_MAX), v)
 
     # cast only text that is all digits: casting other text is far slower
-    signed = s.rlike("^[+-]?[0-9]+$")
+    signed = s.rlike(r"^[+-]?[0-9]+\z")
     whole = F.when(signed, s.try_cast("bigint"))
     return {
         "_nn": F.size(nums),
@@ -139,6 +139,6 @@ def normalize_delay(text: Column) -> Column:
 
 def is_whole_number(text: Column) -> Column:
     """True when the text is an optional sign then ASCII digits within INT range."""
-    signed = text.rlike("^[+-]?[0-9]+$")
+    signed = text.rlike(r"^[+-]?[0-9]+\z")
     v = F.when(signed, text.try_cast("bigint"))
     return signed & F.coalesce(v.between(-INT_MAX - 1, INT_MAX), F.lit(False))

@@ -19,8 +19,10 @@ from tardy.session import prepare, shared_dir
 from tardy.streaming import running, runner
 from tardy.streaming.ingest import read_incidents
 
-FEED_FILE = "feed_messages.parquet"
-LINES_FILE = "report_lines.parquet"
+# Patterns, because a stream reads a table that is one file only through a pattern;
+# they match a table that is a folder of part files as well.
+FEED_TABLE = "feed_messages.parque[t]"
+LINES_TABLE = "report_lines.parque[t]"
 
 
 def _run_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -32,7 +34,7 @@ def run_feed_query(spark: SparkSession, tables_dir: str, query: str, grain: str)
     """Run live ``query`` at ``grain`` over the stored feed and read back its result."""
     prepare(spark)
     out, ck = _run_dirs(spark, f"{query}-{grain}")
-    runner.run_to_end(spark, query, grain, "file", tables_dir, out, ck, {"pathGlobFilter": FEED_FILE})
+    runner.run_to_end(spark, query, grain, "file", f"{tables_dir.rstrip('/')}/{FEED_TABLE}", out, ck)
     return runner.read_result(spark, query, out)
 
 
@@ -111,7 +113,7 @@ def changelog_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     prepare(spark)
     out, ck = _run_dirs(spark, "changelog-day")
-    staged = stage_in_arrival_order(spark, f"{tables_dir.rstrip('/')}/{FEED_FILE}", f"{out}-feed")
+    staged = stage_in_arrival_order(spark, f"{tables_dir.rstrip('/')}/{FEED_TABLE}", f"{out}-feed")
     runner.run_to_end(spark, "running_merge", "day", "file", staged, out, ck, {"maxFilesPerTrigger": "1"})
     return running.read_changelog(spark, out)
 
@@ -120,5 +122,5 @@ def stream_ingest_report_lines(spark: SparkSession, tables_dir: str) -> DataFram
     """Streaming ingest of the stored export lines; the incidents it appended."""
     prepare(spark)
     out, ck = _run_dirs(spark, "ingest-lines")
-    runner.run_to_end(spark, "ingest_lines", "day", "file", tables_dir, out, ck, {"pathGlobFilter": LINES_FILE})
+    runner.run_to_end(spark, "ingest_lines", "day", "file", f"{tables_dir.rstrip('/')}/{LINES_TABLE}", out, ck)
     return read_incidents(spark, out)

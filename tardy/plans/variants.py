@@ -16,13 +16,13 @@ from tardy.plans.ingest import load_incidents
 
 NAME_FIELDS = ("boro", "reason", "vendor")
 
-# Everything that is not a letter or a digit is ignored when matching spellings.
-NOT_LETTER_OR_DIGIT = r"[^\p{L}\p{N}]+"
+# Spaces, punctuation and invisible characters are ignored when matching spellings; accents and symbols count.
+IGNORED = r"[^\p{L}\p{M}\p{N}\p{S}]+"
 
 
 def spelling_key(text) -> F.Column:
-    """Matching key of a spelling: upper case, letters and digits only."""
-    return F.upper(F.regexp_replace(text, NOT_LETTER_OR_DIGIT, ""))
+    """Matching key of a spelling: upper case, without spaces, punctuation and invisible characters."""
+    return F.upper(F.regexp_replace(text, IGNORED, ""))
 
 
 def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,8 +40,8 @@ BAD_DELAY = "bad_delay"
 
 DECODED_COLUMNS = ["message_id", "topic", "occurred_on", "boro", "reason", "vendor", "delay_min", "ok"]
 
-# Connector names and the Spark source format each one maps to.
-CONNECTOR_FORMATS = {"kafka": "kafka", "pulsar": "pulsar", "file": "parquet"}
+# Where feeds are read from.
+CONNECTORS = ("file", "kafka", "pulsar")
 
 
 def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
@@ -192,6 +192,9 @@ def read_topic_stream(spark: SparkSession, connector: str, source: str, topic: s
     ``source`` as the bootstrap servers or service URL.
     """
     opts = dict(options or {})
+    if connector != "file":
+        # a new stream starts with what the topic holds; a restarted one goes on where it stopped
+        opts.setdefault("startingOffsets", "earliest")
     if connector == "file":
         stream = spark.readStream.schema(FEED_MESSAGE).options(**opts).parquet(source)
         return stream.where(F.col("topic") == F.lit(topic))
@@ -209,4 +212,4 @@ def read_topic_stream(spark: SparkSession, connector: str, source: str, topic: s
             F.lit(None).cast("bigint").alias("message_id"), F.lit(topic).alias("topic"),
             F.col("__publishTime").alias("publish_time"), F.col("value").cast("string").alias("value"),
         )
-    raise ValueError(f"unknown connector {connector!r}; expected one of {sorted(CONNECTOR_FORMATS)}")
+    raise ValueError(f"unknown connector {connector!r}; expected one of {CONNECTORS}")

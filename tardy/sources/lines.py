@@ -9,7 +9,8 @@ from tardy.schemas import REPORT_FIELDS
 
 # One field under standard quoting: a quoted field ("" escapes a quote inside)
 # or an unquoted field holding neither ';' nor '"'.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^;"]*)'
+# Possessive, so that a long field doesn't recurse once per character.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^;"]*+)'
 
 # The legacy splitter's pattern: a quote, text without quotes or ';', a ';',
 # text without quotes, a quote. Each match's ';' becomes a space, twice over.
@@ -27,7 +28,7 @@ def well_formed(line: Column, n_fields: int = len(REPORT_FIELDS)) -> Column:
 
     Empty lines, cut lines and unbalanced quotes fail.
     """
-    pattern = "^" + _FIELD + "(?:;" + _FIELD + "){" + str(n_fields - 1) + "}$"
+    pattern = "^" + _FIELD + "(?:;" + _FIELD + "){" + str(n_fields - 1) + r"}\z"
     return line.rlike(pattern)
 
 

@@ -9,12 +9,12 @@ from tardy.schemas import LOG_LINE
 
 # A number inside text: optional '-', digits possibly joined by commas, an
 # optional '.' with digits, an optional exponent.
-NUMBER_IN_TEXT = r"-?[0-9]+(?:,[0-9]+)*(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+NUMBER_IN_TEXT = r"-?[0-9]+(?:,[0-9]+)*+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 # Commas are accepted only as thousands separators: each starts a group of three digits.
-THOUSANDS = r"^-?[0-9]+(?:,[0-9]{3})*(?:[.eE].*)?$"
+THOUSANDS = r"^-?[0-9]+(?:,[0-9]{3})*+(?:[.eE].*)?\z"
 
 # Clock time of a throughput sample.
-CLOCK_TIME = "^([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+CLOCK_TIME = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -29,12 +29,12 @@ def trimmed_field(line: Column, i: int) -> Column:
 
 def parse_long(text: Column) -> Column:
     """BIGINT for text that is an optional '-' then digits within 64-bit range, else null."""
-    return F.when(text.rlike("^-?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def parse_iso_date(text: Column) -> Column:
     """DATE for exact ``yyyy-MM-dd`` text on a real calendar day, else null."""
-    return F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def clean_metric_number(text: Column) -> Column:

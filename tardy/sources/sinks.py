@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tardy.functions.render import file_line
+from tardy.sources.feeds import TOPIC_FIELDS, end_marker_payload
 
 
 def write_report(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -36,19 +37,23 @@ def write_feeds(messages: DataFrame, path: str, mode: str = "errorifexists") ->
 
 
 def publish(messages: DataFrame, connector: str, target: str) -> None:
-    """Publish keyless ``topic, value`` messages to a broker, or to files for ``file``.
-
-    ``kafka`` needs Spark's Kafka connector on the class path; ``target`` is
-    then the bootstrap servers. ``pulsar`` needs a Pulsar connector; ``target``
-    is its service URL. ``file`` writes one folder per topic under ``target``.
+    """Publish ``topic, seq, value`` messages in order of ``seq``, the end markers last.
+
+    The markers are written only when all data is: a live query that saw one
+    early would take everything after it for late. ``kafka`` needs Spark's
+    Kafka connector on the class path; ``target`` is then the bootstrap
+    servers. ``pulsar`` needs a Pulsar connector; ``target`` is its service
+    URL. ``file`` appends feed tables that live queries read, one folder per
+    topic under ``target``.
     """
-    if connector == "file":
-        messages.write.mode("append").partitionBy("topic").parquet(target)
-    elif connector == "kafka":
-        (messages.select("topic", F.col("value").cast("string"))
-                 .write.format("kafka").option("kafka.bootstrap.servers", target).save())
-    elif connector == "pulsar":
-        (messages.select("topic", F.col("value").cast("string"))
-                 .write.format("pulsar").option("service.url", target).save())
-    else:
+    if connector not in ("file", "kafka", "pulsar"):
         raise ValueError(f"unknown connector {connector!r}")
+    marker = F.col("value").isin([end_marker_payload(topic) for topic in TOPIC_FIELDS])
+    for part in (messages.where(~marker), messages.where(marker)):
+        ordered = part.repartitionByRange("topic", "seq").sortWithinPartitions("topic", "seq")
+        if connector == "file":
+            stored = ordered.select(F.col("seq").cast("bigint").alias("message_id"), "topic", F.current_timestamp().alias("publish_time"), "value")
+            stored.write.mode("append").partitionBy("topic").parquet(target)
+        else:
+            server = "kafka.bootstrap.servers" if connector == "kafka" else "service.url"
+            ordered.select("topic", F.col("value").cast("string")).write.format(connector).option(server, target).save()

@@ -24,13 +24,17 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--connector", default="file", choices=("file", "kafka", "pulsar"))
     ap.add_argument("--source", required=True, help="feed folder, or broker address")
     ap.add_argument("--glob", default=None, help="file name pattern inside the source folder")
+    ap.add_argument("--option", action="append", default=[], metavar="NAME=VALUE",
+                    help="option of the source, such as startingOffsets=latest or maxOffsetsPerTrigger=100000")
     ap.add_argument("--out", required=True, help="result folder")
     ap.add_argument("--checkpoint", required=True, help="checkpoint folder (shared storage)")
     ap.add_argument("--trigger", default="availableNow")
     args = ap.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tardy-{args.query}-{args.grain}").getOrCreate()
-    opts = {"pathGlobFilter": args.glob} if args.glob else {}
+    opts = dict(option.split("=", 1) for option in args.option)
+    if args.glob:
+        opts["pathGlobFilter"] = args.glob
     if args.trigger == "availableNow":
         counts = runner.run_to_end(spark, args.query, args.grain, args.connector, args.source,
                                    args.out, args.checkpoint, opts)

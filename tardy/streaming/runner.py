@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tardy.schemas import REPORT_LINE
+from tardy.schemas import FEED_MESSAGE, REPORT_LINE
 from tardy.session import prepare
 from tardy.sources import feeds
 from tardy.streaming import jobs, running
@@ -110,4 +110,7 @@ def read_result(spark: SparkSession, query: str, out_dir: str) -> DataFrame:
     """The result a live query has written so far."""
     if query in RUNNING_QUERIES:
         return running.latest_rankings(running.read_changelog(spark, out_dir))
-    return spark.read.parquet(out_dir)
+    topic, build = APPEND_QUERIES[query]
+    messages = spark.createDataFrame([], FEED_MESSAGE)
+    schema = build(jobs.decoded_topic(messages, topic, name="feed_checks"), "day").schema
+    return spark.read.schema(schema).parquet(out_dir)

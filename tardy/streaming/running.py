@@ -92,8 +92,6 @@ class RankingChangelog:
                 .write.mode("overwrite").partitionBy("bucket").parquet(batch_dir))
         written = spark.read.schema(updates.schema).parquet(batch_dir)
         touched = [r["window_start"] for r in written.select("window_start").distinct().collect()]
-        if not touched:
-            return
         buckets = sorted({d.replace(day=1) for d in touched})
         store_schema = T.StructType([*updates.schema.fields, T.StructField("bucket", T.DateType()),
                                      T.StructField("batch_id", T.LongType())])

@@ -41,6 +41,6 @@ def test_publish_to_files_gives_one_folder_per_topic(spark, data_dir, scratch_di
     from tardy.sources.sinks import publish
 
     out = os.path.join(scratch_dir, "topics")
-    publish(feeds.publish_query_feeds(spark, os.path.join(data_dir, "sf0.001")).select("topic", "value"), "file", out)
+    publish(feeds.publish_query_feeds(spark, os.path.join(data_dir, "sf0.001")), "file", out)
     assert sorted(p for p in os.listdir(out) if p.startswith("topic=")) == [
         "topic=delays.boro", "topic=delays.reason", "topic=delays.vendor"]
