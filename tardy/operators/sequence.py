@@ -17,25 +17,17 @@ from pyspark.sql import functions as F
 from tardy.session import materialize
 
 ROWS_PER_CHUNK = 1_000_000
-# Largest per-chunk table broadcast back (about 50 bytes a row, so at most
-# about 10 MB); beyond it the join shuffles instead.
-MAX_BROADCAST_CHUNKS = 200_000
 
 
-def _chunked(df: DataFrame, group: list[str], order: str, rows_per_chunk: int) -> tuple[DataFrame, int]:
+def _chunked(df: DataFrame, group: list[str], order: str, rows_per_chunk: int) -> DataFrame:
     df = materialize(df)
     stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")).first()
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
     if not n:
-        return df.withColumn("_chunk", F.lit(0).cast("bigint")), 1
+        return df.withColumn("_chunk", F.lit(0).cast("bigint"))
     chunks = max(1, -(-n // rows_per_chunk))
     width = max(1, -(-(hi - lo + 1) // chunks))
-    return df.withColumn("_chunk", ((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint")), chunks
-
-
-def _attach(df: DataFrame, per_chunk: DataFrame, keys: list[str], chunks: int) -> DataFrame:
-    side = F.broadcast(per_chunk) if chunks <= MAX_BROADCAST_CHUNKS else per_chunk
-    return df.join(side, keys, "left")
+    return df.withColumn("_chunk", ((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint"))
 
 
 def prior_max(df: DataFrame, group: list[str], order: str, value: str, out: str,
@@ -46,14 +38,14 @@ def prior_max(df: DataFrame, group: list[str], order: str, value: str, out: str,
     that is unique within the group. The input is checkpointed once, since
     it is read three times (bounds, chunk maxima, rows).
     """
-    chunked, chunks = _chunked(df, group, order, rows_per_chunk)
+    chunked = _chunked(df, group, order, rows_per_chunk)
     keys = [*group, "_chunk"]
     per_chunk = chunked.groupBy(*keys).agg(F.max(value).alias("_chunk_max"))
     before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_chunk.select(*keys, F.max("_chunk_max").over(before).alias("_carry"))
     within = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     scanned = chunked.withColumn("_local", F.max(value).over(within))
-    joined = _attach(scanned, carried, keys, chunks)
+    joined = scanned.join(carried, keys, "left")
     return joined.withColumn(out, F.greatest(F.col("_carry"), F.col("_local"))).drop(
         "_chunk", "_carry", "_local"
     )

@@ -172,3 +172,8 @@ def feed_slot_rankings(spark: SparkSession, tables_dir: str, grain: str) -> Data
     d = decoded_feeds(spark, tables_dir)
     rows = slot_rows(drop_end_marker(d.where(F.col("ok") & (F.col("topic") == F.lit(feeds.REASON_TOPIC)))))
     return slot_cogroup(top_reasons(agg.reason_counts(rows, grain), 3))
+
+
+def feed_slot_rankings_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily slot rankings over the whole reason feed."""
+    return feed_slot_rankings(spark, tables_dir, "day")

@@ -55,3 +55,11 @@ def normalize_delay_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = F.coalesce(F.col(raw.columns[11]), F.lit(""))
     counts = raw.groupBy(text.alias("delay_text")).agg(F.count(F.lit(1)).alias("n"))
     return with_delay_minutes(counts, "delay_text", "delay_min").select("delay_text", "n", "delay_min")
+
+
+def quarantine_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rejected reports with all their fields as they came, and in ``failed_check`` the first check they fail."""
+    prepare(spark)
+    raw = read_reports(spark, reports_path(tables_dir))
+    checked = ing.check_reports(ing.report_fields(raw.withColumn("raw", F.struct("*")), keep=("raw",)))
+    return ing.rejected(checked).select("raw.*", F.col("status").alias("failed_check"))
