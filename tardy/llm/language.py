@@ -15,7 +15,7 @@ from tardy.session import read_table
 #: Bytes of context at most; a context and the byte after it make a gram of four.
 ORDER = 3
 #: Longest grams kept in the model, the most frequent first. Shorter grams are all derived from them.
-MOST_GRAMS = 400_000
+MOST_GRAMS = 200_000
 
 UNDETERMINED = "und"
 
