@@ -15,7 +15,7 @@ from tardy.session import read_table
 #: Bytes of context at most; a context and the byte after it make a gram of four.
 ORDER = 3
 #: Longest grams kept in the model, the most frequent first. Shorter grams are all derived from them.
-MOST_GRAMS = 200_000
+MOST_GRAMS = 400_000
 
 UNDETERMINED = "und"
 
@@ -72,7 +72,7 @@ class ContextTrees:
                 context = self._child(k - back, context, b[left + ORDER - back])
             gram = self._child(k, context, b[left + ORDER])
             known = gram > 0
-            total += self.costs[k][gram[known]].sum(axis=0) + self.escapes[k][context[~known]].sum(axis=0)
+            total += self.costs[k][gram[known]].sum(axis=0, dtype=float) + self.escapes[k][context[~known]].sum(axis=0, dtype=float)
             left = left[~known]
             if not len(left):
                 break
@@ -131,8 +131,8 @@ def build_trees(counts: pd.DataFrame) -> ContextTrees:
         child[numbers[at] * 256 + (keys & 255)] = np.arange(1, len(keys) + 1)
         top = np.zeros((1, len(langs)))
         nodes.append(child)
-        costs.append(np.vstack([top, cost]))
-        escapes.append(escape if k == 0 else np.vstack([top, escape]))
+        costs.append(np.vstack([top, cost]).astype(np.float32))
+        escapes.append((escape if k == 0 else np.vstack([top, escape])).astype(np.float32))
         shorter, contexts, numbers = (keys, cost), keys, np.arange(1, len(keys) + 1)
     return ContextTrees(langs, nodes, costs, escapes)
 
@@ -144,7 +144,7 @@ def train_language_model(labelled: DataFrame, most_grams: int = MOST_GRAMS) -> C
     gram) make the model, which bounds what reaches the driver and each task.
     """
     counts = count_grams(labelled).orderBy(F.desc("n"), "gram", "lang").limit(most_grams)
-    return build_trees(counts.toPandas())
+    return build_trees(counts.toArrow().to_pandas())
 
 
 def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
