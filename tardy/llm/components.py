@@ -20,10 +20,12 @@ def components(links: DataFrame) -> DataFrame:
     neighbours, then its smaller ones, to the least neighbour. Each step keeps
     the components and flattens them towards stars; the number of steps grows
     with the logarithm of the size. Links of a node with itself, repeated links
-    and an empty table are allowed. Each round is written to the checkpoint
-    folder, so a lost executor never repeats earlier rounds.
+    and an empty table are allowed. The links and each round are written to the
+    checkpoint folder, so a lost executor never repeats earlier rounds, and all
+    branches of a round see the same links even if computing them again would
+    give others.
     """
-    links, before = links.select("a", "b").where("a <> b").distinct(), None
+    links, before = materialize(links.select("a", "b").where("a <> b").distinct()), None
     while True:
         both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(links.select("b", "a"))
         least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
