@@ -92,6 +92,31 @@ def throughput_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def compare_stack_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast two stacks delivered the windows that both delivered, over all runs.
+
+    One row per query, grain and stack pair: the number of shared windows, each
+    stack's mean latency over them in seconds, and the windows in which it was
+    the faster one. Each file's last line per day counts.
+    """
+    parsed = parse_result_logs(spark, tables_dir).where(F.col("day").isNotNull() & F.col("latency_ns").isNotNull())
+    window = ["run_id", "query", "grain", "day"]
+    last = parsed.select(
+        *[F.regexp_extract("run", RESULT_PATH, i + 1).alias(n) for i, n in enumerate(["run_id", "stack", "query", "grain"])],
+        "day", "line_no", "latency_ns",
+    ).where(F.col("stack") != F.lit("")).groupBy(*window, "stack").agg(F.max_by("latency_ns", "line_no").alias("latency_ns"))
+    a = last.select(*window, F.col("stack").alias("stack_a"), F.col("latency_ns").alias("a_ns"))
+    b = last.select(*window, F.col("stack").alias("stack_b"), F.col("latency_ns").alias("b_ns"))
+    both = a.join(b, window).where(F.col("stack_a") < F.col("stack_b"))
+    return both.groupBy("query", "grain", "stack_a", "stack_b").agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.avg(F.col("a_ns") / F.lit(1e9)).alias("mean_a_s"),
+        F.avg(F.col("b_ns") / F.lit(1e9)).alias("mean_b_s"),
+        F.count_if(F.col("a_ns") < F.col("b_ns")).alias("faster_a"),
+        F.count_if(F.col("b_ns") < F.col("a_ns")).alias("faster_b"),
+    )
+
+
 def compare_result_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window-by-window comparison of what two stacks wrote for one query, grain and run.
 
