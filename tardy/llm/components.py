@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tardy.session import materialize
+from tardy.llm.store import stored
 
 
 def _to_least(links: DataFrame, least: DataFrame) -> DataFrame:
@@ -21,11 +21,11 @@ def components(links: DataFrame) -> DataFrame:
     the components and flattens them towards stars; the number of steps grows
     with the logarithm of the size. Links of a node with itself, repeated links
     and an empty table are allowed. The links and each round are written to the
-    checkpoint folder, so a lost executor never repeats earlier rounds, and all
+    shared folder, so a lost executor never repeats earlier rounds, and all
     branches of a round see the same links even if computing them again would
     give others.
     """
-    links, before = materialize(links.select("a", "b").where("a <> b").distinct()), None
+    links, before = stored(links.select("a", "b").where("a <> b").distinct()), None
     while True:
         both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(links.select("b", "a"))
         least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
@@ -33,7 +33,7 @@ def components(links: DataFrame) -> DataFrame:
         down = large.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
         least = down.groupBy("node").agg(F.min("other").alias("least"))
         small = _to_least(down, least).union(least.select("node", "least"))
-        links = materialize(small.distinct())
+        links = stored(small.distinct())
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardy.llm.components import components
+from tardy.llm.store import stored
 from tardy.llm.words import MULTIPLIER, hash_words, mix, slices
-from tardy.session import materialize, read_table
+from tardy.session import read_table
 
 #: Registers in a sketch, and registers in a band. A pair of similarity 0.85 misses all 48 bands once in 4 million.
 REGISTERS, BAND = 384, 8
@@ -71,15 +72,21 @@ def band_keys(registers: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _link(sets: list[np.ndarray], side: np.ndarray | None, percent: int) -> list[tuple[int, int]]:
+def set_key(shingles: np.ndarray) -> bytes | None:
+    """Digest of a shingle set; none for an empty one."""
+    return blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
+
+
+def _link(sets: list[np.ndarray], known: np.ndarray, side: np.ndarray | None, percent: int) -> list[tuple[int, int]]:
     """Links that join the sets into their components: at most one per set.
 
-    With ``side``, only sets of different sides are compared. Sketches estimate
+    Sets of equal ``known`` number are connected already. With ``side``, only
+    sets of different sides are compared. Sketches estimate
     each similarity, corrected for register collisions; pairs within six
     standard errors of the bound are confirmed on the full sets, unless links
     found before connect them already.
     """
-    registers, sizes, root, links = sketches(sets), np.array([len(x) for x in sets]), np.arange(len(sets)), []
+    registers, sizes, root, links = sketches(sets), np.array([len(x) for x in sets]), known.copy(), []
     slack = 6 * np.sqrt(0.13 / np.minimum(sizes, REGISTERS))
     for i in range(1, len(sets)):
         fits = 100 * np.minimum(sizes[:i], sizes[i]) >= percent * np.maximum(sizes[:i], sizes[i])
@@ -98,6 +105,46 @@ def _link(sets: list[np.ndarray], side: np.ndarray | None, percent: int) -> list
     return links
 
 
+def _bucket_links(classes: DataFrame) -> DataFrame:
+    """Links ``a, b`` that connect the classes of every bucket.
+
+    A class is in as many buckets as a sketch has bands. It is linked with the
+    least of their first members, and those with one another: members of one
+    large group mostly name the same few.
+    """
+    banded = classes.select("node", F.explode("bands").alias("band"))
+    centers = banded.groupBy("band").agg(F.min("node").alias("center"), F.count("*").alias("n")).where("n > 1")
+    met = banded.join(centers, "band").groupBy("node").agg(F.collect_set("center").alias("centers"))
+    return met.select(F.explode(F.array_union("centers", F.array("node"))).alias("a"), F.array_min("centers").alias("b"))
+
+
+def _dealt(blocks: str, seed: int):
+    """One of so many blocks for each class; seeds deal independently."""
+    return F.pmod(F.xxhash64("set_key", F.lit(seed)), F.col(blocks))
+
+
+def _meetings(parts: DataFrame) -> DataFrame:
+    """Deal classes of groups in several parts into tasks in which all classes of different parts meet.
+
+    The largest part of a group is connected in itself, so its blocks (``m``)
+    only meet those of the rest (``r``), which also meet one another.
+    """
+    sizes = parts.groupBy("root", "part").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("root").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n"))
+    sizes = sizes.where("n > most").select("root", "main", F.ceil(F.col("most") / BLOCK).alias("m"), F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("r"))
+    placed = parts.join(sizes, "root").withColumn("is_main", F.col("part") == F.col("main"))
+    placed = placed.withColumn("own", F.when(F.col("is_main"), _dealt("m", 2)).otherwise(_dealt("r", 2)))
+    with_main = F.transform(F.sequence(F.lit(0), F.col("m") - 1), lambda k: F.concat_ws("-", F.lit("main"), k, "own"))
+    with_rest = F.transform(F.sequence(F.lit(0), F.col("r") - 1), lambda k: F.concat_ws("-", F.lit("rest"), F.least(k, "own"), F.greatest(k, "own")))
+    of_main = F.transform(F.sequence(F.lit(0), F.col("r") - 1), lambda k: F.concat_ws("-", F.lit("main"), "own", k))
+    return placed.withColumns(
+        {
+            "tasks": F.when(F.col("is_main"), of_main).otherwise(F.concat(with_main, with_rest)),
+            "side": F.when(F.col("is_main"), F.lit(-1)).otherwise(F.col("own")),
+        }
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -106,9 +153,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     2. Bands of each class's HyperMinHash registers name buckets. Classes that
        share a bucket, directly or through others, form a candidate group.
     3. Each candidate group's texts meet once; links are confirmed on full
-       sets there. Groups of over ``BLOCK`` classes are compared block by block
-       in separate tasks, so none is cut short.
-    4. Confirmed links form the components.
+       sets there. A group of over ``BLOCK`` classes meets in blocks, and some
+       members of each block meet once more to connect the blocks.
+    4. Where such a group is still in several parts, each block of the smaller
+       parts meets every other block, so no link between blocks is missed.
+    5. Confirmed links form the components.
 
     Returns ``doc_id, n_shingles, component_id, kept``: one row per input row,
     the smallest doc_id reachable over links, and whether the row has it.
@@ -130,34 +179,41 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
                     {
                         "doc_id": own["doc_id"],
                         "n_shingles": [len(x) for x in sets],
-                        "set_key": [blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in sets],
+                        "set_key": [set_key(x) for x in sets],
                         "bands": [bands.get(i) for i in range(len(sets))],
                     }
                 )
 
-    described = materialize(texts.mapInPandas(describe, f"doc_id {kind}, n_shingles long, set_key binary, bands array<long>"))
+    described = stored(texts.mapInPandas(describe, f"doc_id {kind}, n_shingles long, set_key binary, bands array<long>"))
     classes = described.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
-    banded = classes.select("set_key", F.explode("bands").alias("band"))
-    centers = banded.groupBy("band").agg(F.min("set_key").alias("center"), F.count("*").alias("n")).where("n > 1")
-    shared = banded.join(centers, "band").select(F.col("set_key").alias("a"), F.col("center").alias("b"))
-    groups = components(shared)
-
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    member = groups.join(sizes, "root").join(classes.select(F.col("set_key").alias("node"), "first_id"), "node")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j")))
-    member = member.select(F.col("first_id").alias("doc_id"), F.col("node").alias("set_key"), "root", own.alias("own"), pairs.alias("pairs"))
-    tasks = texts.join(member, "doc_id").withColumn("pair", F.explode("pairs")).select("root", "pair.i", "pair.j", "own", "set_key", "body")
+    classes = classes.withColumn("node", F.xxhash64("set_key"))
+    groups = components(_bucket_links(classes))
+
+    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    member = stored(groups.join(sizes, "root").join(classes.select("node", "set_key", F.col("first_id").alias("doc_id")), "node"))
 
     def confirm(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("set_key")
-        i, j = rows["i"].iloc[0], rows["j"].iloc[0]
-        links = _link(shingle_sets(rows["body"].tolist(), shingle), None if i == j else rows["own"].to_numpy(), percent)
-        keys = rows["set_key"].tolist()
+        # a repeated doc_id brings texts of other classes along
+        sets = shingle_sets(rows["body"].tolist(), shingle)
+        own = {key: i for i, key in enumerate(rows["set_key"]) if set_key(sets[i]) == key}
+        keys, rows = list(own), rows.iloc[list(own.values())]
+        side = None if rows["side"].nunique() < 2 else rows["side"].to_numpy()
+        links = _link([sets[i] for i in own.values()], pd.factorize(rows["part"])[0], side, percent) if own else []
         return pd.DataFrame([(keys[a], keys[b]) for a, b in links], columns=["a", "b"])
 
-    links = tasks.groupBy("root", "i", "j").applyInPandas(confirm, "a binary, b binary")
-    joined = classes.join(components(links).withColumnRenamed("node", "set_key"), "set_key", "left")
+    def confirmed(tasks: DataFrame) -> DataFrame:
+        """Links within each ``root, task``; classes of one ``part`` are connected, those of one ``side`` compared elsewhere."""
+        met = texts.join(tasks, "doc_id").select("root", F.explode("tasks").alias("task"), "side", "part", "set_key", "body")
+        return met.groupBy("root", "task").applyInPandas(confirm, "a binary, b binary")
+
+    bridge = F.when((F.col("blocks") > 1) & (_dealt("blocks", 1) == 0), F.array(F.lit("bridge")))
+    first = member.withColumn("tasks", F.concat(F.array(_dealt("blocks", 0).cast("string")), F.coalesce(bridge, F.array())))
+    found = components(confirmed(first.withColumns({"side": F.lit(0), "part": F.col("set_key")})))
+    parts = member.where("blocks > 1").join(found.select(F.col("node").alias("set_key"), F.col("root").alias("part")), "set_key", "left")
+    apart = stored(_meetings(parts.withColumn("part", F.coalesce("part", "set_key"))))
+    if not apart.isEmpty():
+        found = components(found.toDF("a", "b").union(confirmed(apart)))
+    joined = classes.drop("node").join(found.withColumnRenamed("node", "set_key"), "set_key", "left")
     joined = joined.select("set_key", "first_id", F.coalesce("root", "set_key").alias("root"))
     least = joined.groupBy("root").agg(F.min("first_id").alias("component_id"))
     found = joined.join(least, "root").select("set_key", "component_id")

@@ -43,6 +43,23 @@ def test_groups_larger_than_a_block(spark, monkeypatch):
     assert {c for _, c in result.values()} == {0}
 
 
+def test_chains_over_many_blocks_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK", 5)
+    # neighbours share most of their words, texts further apart share fewer or none; wider steps break the chain
+    starts = np.cumsum([40 if i % 17 == 0 else 4 + i % 4 for i in range(70)])
+    texts = [" ".join(f"w{k}" for k in range(s, s + 80)) for s in starts.tolist()]
+    result = found(near_duplicates(documents(spark, texts), 3, 85))
+    assert result == brute(texts, 3, 85)
+    assert 4 < len({c for _, c in result.values()}) < 60
+
+
+def test_repeated_ids_bring_no_false_links(spark):
+    texts = {0: "a b c d e f g", 1: "h i j k l m n", 2: "h i j k l m n"}
+    rows = [*texts.items(), (0, "o p q r s t u")]
+    result = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert sorted((r.doc_id, r.component_id) for r in result) == [(0, 0), (0, 0), (1, 1), (2, 1)]
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(5)
     for n, shared in ((40, 30), (3000, 2000)):
