@@ -9,13 +9,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tardy.llm.store import stored
 from tardy.llm.words import slices
 from tardy.session import read_table
 
 #: Bytes of context at most; a context and the byte after it make a gram of four.
 ORDER = 3
-#: Longest grams kept in the model, the most frequent first. Shorter grams are all derived from them.
-MOST_GRAMS = 400_000
+#: Share of its language's grams that a gram of four needs to enter the model. Shorter grams are all derived from these.
+LEAST_SHARE = 1e-7
 
 UNDETERMINED = "und"
 
@@ -137,14 +138,18 @@ def build_trees(counts: pd.DataFrame) -> ContextTrees:
     return ContextTrees(langs, nodes, costs, escapes)
 
 
-def train_language_model(labelled: DataFrame, most_grams: int = MOST_GRAMS) -> ContextTrees:
+def train_language_model(labelled: DataFrame, least_share: float = LEAST_SHARE) -> ContextTrees:
     """Context trees from ``text`` and ``lang`` of every row; rows without either are passed over.
 
-    Counts cover all rows; the ``most_grams`` most frequent grams (ties by
-    gram) make the model, which bounds what reaches the driver and each task.
+    Counts cover all rows. Each language keeps the grams that make up
+    ``least_share`` of its own, whatever the other languages hold, so a rare
+    language has as full a tree as a frequent one. At most 1 / ``least_share``
+    grams of a language reach the driver and each task.
     """
-    counts = count_grams(labelled).orderBy(F.desc("n"), "gram", "lang").limit(most_grams)
-    return build_trees(counts.toArrow().to_pandas())
+    counts = stored(count_grams(labelled))
+    sums = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    kept = counts.join(F.broadcast(sums), "lang").where(F.col("n") >= F.col("total") * least_share)
+    return build_trees(kept.select("lang", "gram", "n").toArrow().to_pandas())
 
 
 def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:

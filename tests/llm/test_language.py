@@ -1,4 +1,5 @@
 import math
+import random
 
 from tardy.llm.language import build_trees, count_grams, document_languages, identify, train_language_model
 
@@ -35,3 +36,11 @@ def test_no_labels_and_no_documents(spark):
     trees = train_language_model(documents(spark, [], lang=[]))
     assert [r.lang_pred for r in identify(documents(spark, ["text"]), trees).collect()] == ["und"]
     assert identify(documents(spark, []), trees).collect() == []
+
+
+def test_frequent_language_leaves_rare_ones_their_trees(spark):
+    """One language has over 400,000 grams, all more frequent than those of the other."""
+    letters = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=3_000_000))
+    trees = train_language_model(documents(spark, [letters, "добрий день"], lang=["xx", "uk"]))
+    assert trees.langs == ["uk", "xx"]
+    assert [r.lang_pred for r in identify(documents(spark, ["день", "qwertz"]), trees).collect()] == ["uk", "xx"]
