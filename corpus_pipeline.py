@@ -21,8 +21,14 @@ from tardy.session import read_table, shared_dir
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without letters."""
-    found = identify(docs, train_language_model(docs))
+    """Drop documents without a recognisable language: null texts and texts without letters.
+
+    Without any label there is no language to learn; every text with letters stays then.
+    """
+    trees = train_language_model(docs)
+    if not trees.langs:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    found = identify(docs, trees)
     return found.where(found["lang_pred"] != UNDETERMINED).select(*[f"`{c}`" for c in docs.columns])
 
 

@@ -25,6 +25,16 @@ def test_stages_keep_clean_documents(spark, data_dir, tmp_path):
 def test_odd_documents_pass_every_stage_alone(spark, data_dir):
     texts = [*ODD, *ODD, *invented(8, 5)]
     docs = documents(spark, texts, lang=[None] * len(texts), source=[None] * len(texts), root=texts)
-    for _, stage in corpus_pipeline.STAGES:
+    lettered = {i for i, text in enumerate(texts) if any(c.isalpha() for c in text or "")}
+    for name, stage in corpus_pipeline.STAGES:
         for rows in (docs, docs.limit(0)):
-            stage(spark, rows, f"{data_dir}/sf0.001").collect()
+            kept = stage(spark, rows, f"{data_dir}/sf0.001").collect()
+            if name == "language ID":
+                assert {r.doc_id for r in kept} == (lettered if rows is docs else set())
+
+
+def test_documents_without_labels_stay(spark):
+    texts = ["plain words", None, "", "12 34 !", "слово", "x"]
+    kept = corpus_pipeline.keep_languages(spark, documents(spark, texts, lang=[None] * len(texts)), "")
+    assert kept.columns == ["doc_id", "text", "lang"]
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 4, 5]
