@@ -16,7 +16,7 @@ from tardy.llm.contamination import contamination
 from tardy.llm.language import UNDETERMINED, identify, train_language_model
 from tardy.llm.mixing import mix_sources
 from tardy.llm.neardup import near_duplicates
-from tardy.llm.sharding import assign, balanced_map
+from tardy.llm.sharding import assign, balanced_map, with_position
 from tardy.session import read_table, shared_dir
 
 
@@ -52,8 +52,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add each document's virtual slot and shard."""
-    return assign(docs, balanced_map(docs))
+    """Add each document's virtual slot, shard and position in the mix; read a shard in order of ``position``."""
+    return assign(with_position(docs), balanced_map(docs))
 
 
 STAGES = [

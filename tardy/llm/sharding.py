@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +81,23 @@ def assign(docs: DataFrame, slot_map: Mapping[int, int]) -> DataFrame:
     return placed.join(F.broadcast(table), "virtual_slot").select(*[f"`{c}`" for c in placed.columns], "shard")
 
 
+def with_position(docs: DataFrame) -> DataFrame:
+    """Add ``position`` (replacing a column of this name), which restores the order in which the rows were written.
+
+    A table of several files is read in any order. The position is the rank of
+    the row's file among the part files, which are numbered in writing order,
+    times 2^33, plus the row's index in the file. Rows that don't come from
+    files are numbered as they stand.
+    """
+    rows, names = docs.drop("position"), {path.rpartition("/")[2] for path in docs.inputFiles()}
+    if not names:
+        return rows.withColumn("position", F.monotonically_increasing_id())
+    ordered = sorted(names, key=lambda name: [int(x) if x.isdecimal() else x for x in re.split(r"(\d+)", name)])
+    ranks = docs.sparkSession.createDataFrame([(name, i << 33) for i, name in enumerate(ordered)], "_file string, _begin long")
+    placed = rows.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return placed.join(F.broadcast(ranks), "_file").withColumn("position", F.col("_begin") + F.col("_row")).drop("_file", "_begin", "_row")
+
+
 def balanced_map(docs: DataFrame, shards: int = SHARDS, slots: int = SLOTS, slot_map: Mapping[int, int] | None = None) -> dict[int, int]:
     """The given map (else slots dealt in turn) edited to the documents' bytes."""
     return rebalance(slot_map or {slot: slot % shards for slot in range(slots)}, slot_loads(docs, slots), shards)

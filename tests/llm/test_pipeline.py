@@ -38,3 +38,14 @@ def test_documents_without_labels_stay(spark):
     kept = corpus_pipeline.keep_languages(spark, documents(spark, texts, lang=[None] * len(texts)), "")
     assert kept.columns == ["doc_id", "text", "lang"]
     assert sorted(r.doc_id for r in kept.collect()) == [0, 4, 5]
+
+
+def test_shards_keep_the_order_of_the_mix(spark, tmp_path):
+    """Later part files are larger, so they are read first."""
+    rows = documents(spark, [f"{i} " + "word " * i for i in range(300)])
+    rows.repartitionByRange(12, "doc_id").sortWithinPartitions("doc_id").write.parquet(str(tmp_path / "mixed"))
+    mixed = spark.read.parquet(str(tmp_path / "mixed"))
+    corpus_pipeline.shard(spark, mixed, "").write.parquet(str(tmp_path / "sharded"))
+    sharded = spark.read.parquet(str(tmp_path / "sharded"))
+    assert sharded.columns == ["doc_id", "text", "position", "virtual_slot", "shard"]
+    assert [r.doc_id for r in sharded.orderBy("position").collect()] == list(range(300))
