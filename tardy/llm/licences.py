@@ -11,6 +11,8 @@ from tardy.session import read_table
 
 #: Dice coefficient from which a passage counts as the template's.
 LIKENESS = 0.8
+#: Most word pairs of a template that start a comparison. With up to 47 pairs in the template, no window alike lacks them all.
+ANCHORS = 16
 #: Templates that may be given; their word pairs are broadcast.
 MOST_TEMPLATES = 5000
 
@@ -120,8 +122,54 @@ def find_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     return best.select("doc_id", "passage", "best.licence", (-F.col("best.minus")).alias("likeness"))
 
 
+def anchors(words: Sequence[str]) -> list[tuple[int, str]]:
+    """Pairs of a template, with their places, one of which a window alike has: the longest, thus rarest, of each section."""
+    all_pairs = list(enumerate(map(" ".join, zip(words, words[1:], strict=False))))
+    n = min(ANCHORS, len(all_pairs) // 3 + 1)
+    cuts = [i * len(all_pairs) // n for i in range(n + 1)]
+    return [max(all_pairs[a:b], key=lambda x: len(x[1])) for a, b in zip(cuts, cuts[1:], strict=False) if b > a]
+
+
+def find_notices(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, likeness: float = LIKENESS) -> DataFrame:
+    """Licence notices anywhere in a text, also amid other words of a line.
+
+    Wherever a text has one of a template's ``anchors``, the run of as many
+    words as the template's, placed so that the anchors meet, is compared with
+    it by the Dice coefficient of their word pairs. Where such windows overlap,
+    each word belongs to the one with most pairs in common (then the most
+    alike, then the first template); windows that hold over half of their words
+    are reported.
+
+    Returns ``doc_id, first_word, licence, likeness``, words counted from 0.
+    """
+    if len(templates) > MOST_TEMPLATES:
+        raise ValueError(f"more than {MOST_TEMPLATES} templates")
+    spark = docs.sparkSession
+    known = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, licence string, text string")
+    known = known.select("template", "licence", words(F.col("text")).alias("known_words"))
+    starts = [(row.template, at, pair) for row in known.collect() for at, pair in anchors(row.known_words)]
+    marks = sorted({max(pair.split(" "), key=len) for _, _, pair in starts})
+    wanted = known.select("template", "licence", F.size("known_words").alias("length"), pairs(F.col("known_words")).alias("known_pairs"))
+    wanted = spark.createDataFrame(starts, "template int, at int, pair string").join(wanted, "template")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").transform(once, words(F.col("text")), "words").drop("text")
+    texts = texts.where(F.arrays_overlap("words", F.array(*map(F.lit, marks)).cast("array<string>")))
+    neighbours = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat_ws(" ", a, b))
+    met = texts.select("*", F.posexplode(neighbours).alias("place", "pair")).join(F.broadcast(wanted), "pair")
+    met = met.withColumn("first_word", F.greatest(F.col("place") - F.col("at"), F.lit(0)))
+    met = met.transform(once, pairs(F.slice("words", F.col("first_word") + 1, F.col("length"))), "own")
+    met = met.withColumn("common", F.size(F.array_intersect("own", "known_pairs")))
+    met = met.withColumn("likeness", 2 * F.col("common") / (F.size("own") + F.size("known_pairs"))).where(F.col("likeness") >= likeness - 1e-9)
+    window = F.struct("common", "likeness", (-F.col("template")).alias("minus"), "first_word", "length", "licence").alias("window")
+    held = met.select("doc_id", "text_hash", window).distinct()
+    word = F.explode(F.sequence("window.first_word", F.col("window.first_word") + F.col("window.length") - 1)).alias("word")
+    held = held.select("*", word).groupBy("doc_id", "text_hash", "word").agg(F.max("window").alias("window"))
+    held = held.groupBy("doc_id", "text_hash", "window").agg(F.count("*").alias("n")).where("2 * n > window.length")
+    return held.select("doc_id", "window.first_word", "window.licence", "window.likeness")
+
+
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Licences named in each of `documents`, and how alike the best passage is."""
+    """Licences named in each of `documents`, and how alike the best passage or window is."""
     docs = read_table(spark, tables_dir, "documents")
-    found = find_licences(docs).groupBy("doc_id").agg(F.array_join(F.array_sort(F.collect_set("licence")), ",").alias("licences"), F.max("likeness").alias("likeness"))
+    found = find_licences(docs).select("doc_id", "licence", "likeness").union(find_notices(docs).select("doc_id", "licence", "likeness"))
+    found = found.groupBy("doc_id").agg(F.array_join(F.array_sort(F.collect_set("licence")), ",").alias("licences"), F.max("likeness").alias("likeness"))
     return docs.select("doc_id").join(found, "doc_id", "left").fillna({"licences": "", "likeness": 0.0})

@@ -1,6 +1,6 @@
 import re
 
-from tardy.llm.licences import TEMPLATES, find_licences, licensed_documents, passages
+from tardy.llm.licences import TEMPLATES, find_licences, find_notices, licensed_documents, passages
 
 from .texts import ODD, documents, invented
 
@@ -38,3 +38,24 @@ def test_every_document_is_reported(spark, data_dir):
 
 def test_empty_table(spark):
     assert find_licences(documents(spark, [])).collect() == []
+    assert find_notices(documents(spark, [])).collect() == []
+
+
+def test_notices_amid_other_text(spark):
+    """The person and the files are made up."""
+    apache = """# Copyright 2020 Jane Roe
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS.
+import os"""
+    mit = "Copyright 2020 Jane Roe. Released under the MIT License. See LICENSE."
+    both = f"{mit} Its pictures: licensed under CC BY-SA 4.0, all of them."
+    rows = find_notices(documents(spark, [mit, apache, both, "The licence was released under the table.", *ODD])).collect()
+    assert sorted((r.doc_id, r.licence) for r in rows) == [(0, "MIT"), (1, "Apache-2.0"), (2, "CC-BY-SA-4.0"), (2, "MIT")]
+    assert {r.first_word for r in rows if r.doc_id == 0} == {4}
