@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,17 @@ ANCHORS = 16
 #: Templates that may be given; their word pairs are broadcast.
 MOST_TEMPLATES = 5000
 
+
+
+def _free(kind: str, version: str, software: str = "program", later: bool = True) -> str:
+    """The notice that the GNU licences recommend."""
+    terms = f"either version {version} of the License, or (at your option) any later version." if later else f"version {version} of the License."
+    return (
+        f"This {software} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} "
+        f"License as published by the Free Software Foundation, {terms}"
+    )
+
+
 #: Licence notices: SPDX identifier and text.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -56,13 +68,45 @@ TEMPLATES = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    ("GPL-2.0-only", _free("General Public", "2", later=False)),
+    ("GPL-2.0-or-later", _free("General Public", "2")),
+    ("GPL-3.0-only", _free("General Public", "3", later=False)),
+    ("LGPL-2.0-or-later", _free("Library General Public", "2", "library")),
+    ("LGPL-2.1-only", _free("Lesser General Public", "2.1", "library", later=False)),
+    ("LGPL-2.1-or-later", _free("Lesser General Public", "2.1", "library")),
+    ("LGPL-3.0-only", _free("Lesser General Public", "3", later=False)),
+    ("LGPL-3.0-or-later", _free("Lesser General Public", "3")),
+    ("AGPL-3.0-only", _free("Affero General Public", "3", later=False)),
+    ("AGPL-3.0-or-later", _free("Affero General Public", "3")),
+    ("LGPL-2.1-only", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("AGPL-3.0-only", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    (
+        "EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+        "which is available at https://www.eclipse.org/legal/epl-2.0",
+    ),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    *(
+        (f"CC-{code}-{version}", text)
+        for version, port in (("4.0", "International"), ("3.0", "Unported"))
+        for code, name in (
+            ("BY", "Attribution"),
+            ("BY-SA", "Attribution-ShareAlike"),
+            ("BY-ND", "Attribution-NoDerivatives" if version == "4.0" else "Attribution-NoDerivs"),
+            ("BY-NC", "Attribution-NonCommercial"),
+            ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+            ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives" if version == "4.0" else "Attribution-NonCommercial-NoDerivs"),
+        )
+        for text in (f"Licensed under CC {code} {version}.", f"This work is licensed under a Creative Commons {name} {version} {port} License.")
+    ),
 )
 
+#: Full texts of licences, from the files beside this module, which are named by SPDX identifier.
+FULL_TEXTS = tuple((path.stem, path.read_text("utf-8")) for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")))
+
 
 def words(text: Column) -> Column:
     """Lower-cased runs of letters and digits."""
@@ -130,7 +174,7 @@ def anchors(words: Sequence[str]) -> list[tuple[int, str]]:
     return [max(all_pairs[a:b], key=lambda x: len(x[1])) for a, b in zip(cuts, cuts[1:], strict=False) if b > a]
 
 
-def find_notices(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, likeness: float = LIKENESS) -> DataFrame:
+def find_notices(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES + FULL_TEXTS, likeness: float = LIKENESS) -> DataFrame:
     """Licence notices anywhere in a text, also amid other words of a line.
 
     Wherever a text has one of a template's ``anchors``, the run of as many
@@ -150,11 +194,11 @@ def find_notices(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLAT
     starts = [(row.template, at, pair) for row in known.collect() for at, pair in anchors(row.known_words)]
     marks = sorted({max(pair.split(" "), key=len) for _, _, pair in starts})
     wanted = known.select("template", "licence", F.size("known_words").alias("length"), pairs(F.col("known_words")).alias("known_pairs"))
-    wanted = spark.createDataFrame(starts, "template int, at int, pair string").join(wanted, "template")
+    starting = spark.createDataFrame(starts, "template int, at int, pair string")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").transform(once, words(F.col("text")), "words").drop("text")
     texts = texts.where(F.arrays_overlap("words", F.array(*map(F.lit, marks)).cast("array<string>")))
     neighbours = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat_ws(" ", a, b))
-    met = texts.select("*", F.posexplode(neighbours).alias("place", "pair")).join(F.broadcast(wanted), "pair")
+    met = texts.select("*", F.posexplode(neighbours).alias("place", "pair")).join(F.broadcast(starting), "pair").join(F.broadcast(wanted), "template")
     met = met.withColumn("first_word", F.greatest(F.col("place") - F.col("at"), F.lit(0)))
     met = met.transform(once, pairs(F.slice("words", F.col("first_word") + 1, F.col("length"))), "own")
     met = met.withColumn("common", F.size(F.array_intersect("own", "known_pairs")))

@@ -1,6 +1,6 @@
 import re
 
-from tardy.llm.licences import TEMPLATES, find_licences, find_notices, licensed_documents, passages
+from tardy.llm.licences import FULL_TEXTS, TEMPLATES, find_licences, find_notices, licensed_documents, passages
 
 from .texts import ODD, documents, invented
 
@@ -59,3 +59,21 @@ import os"""
     rows = find_notices(documents(spark, [mit, apache, both, "The licence was released under the table.", *ODD])).collect()
     assert sorted((r.doc_id, r.licence) for r in rows) == [(0, "MIT"), (1, "Apache-2.0"), (2, "CC-BY-SA-4.0"), (2, "MIT")]
     assert {r.first_word for r in rows if r.doc_id == 0} == {4}
+
+
+def test_versions_and_full_texts_are_told_apart(spark):
+    notice = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published by "
+    notice += "the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    expected = [
+        ("GPL-2.0-or-later", notice.format("program", "General Public", 2)),
+        ("GPL-3.0-or-later", notice.format("program", "General Public", 3)),
+        ("LGPL-2.1-or-later", notice.format("library", "Lesser General Public", 2.1)),
+        ("AGPL-3.0-or-later", notice.format("program", "Affero General Public", 3)),
+        ("LicenseRef-All-Rights-Reserved", "(c) 2020 Jane Roe\nAll rights reserved."),
+    ]
+    notices = documents(spark, [text for _, text in expected])
+    assert {(r.doc_id, r.licence) for r in find_licences(notices).collect()} == {(i, name) for i, (name, _) in enumerate(expected)}
+    expected += [(name, f"Before.\n{text}\nAfter.") for name, text in FULL_TEXTS]
+    found = {(r.doc_id, r.licence) for r in find_notices(documents(spark, [text for _, text in expected])).collect()}
+    assert {(i, name) for i, (name, _) in enumerate(expected)} <= found
+    assert len(FULL_TEXTS) > 10
