@@ -103,6 +103,14 @@ def stream_running_join_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_feed_query(spark, tables_dir, "running_join", "week")
 
 
+def stream_reports(spark: SparkSession, tables_dir: str, since: str | None = None, limit: int | None = None) -> DataFrame:
+    """All live reports from one read of the feed: ``query, grain, window_start, line, newest_arrival``."""
+    prepare(spark)
+    out, ck = _run_dirs(spark, "reports")
+    runner.run_to_end(spark, "reports", "day", "file", f"{tables_dir.rstrip('/')}/{FEED_TABLE}", out, ck, None, since, limit)
+    return runner.read_result(spark, "reports", out)
+
+
 def changelog_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every revision a running daily ranking writes: ``batch_id, window_start, am, pm, key, value``.
 
@@ -113,8 +121,8 @@ def changelog_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     prepare(spark)
     out, ck = _run_dirs(spark, "changelog-day")
-    staged = stage_in_arrival_order(spark, f"{tables_dir.rstrip('/')}/{FEED_TABLE}", f"{out}-feed")
-    runner.run_to_end(spark, "running_merge", "day", "file", staged, out, ck, {"maxFilesPerTrigger": "1"})
+    staged, files = stage_in_arrival_order(spark, f"{tables_dir.rstrip('/')}/{FEED_TABLE}", f"{out}-feed")
+    runner.run_to_end(spark, "running_merge", "day", "file", staged, out, ck, limit=files)
     return running.read_changelog(spark, out)
 
 

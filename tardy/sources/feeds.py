@@ -182,34 +182,43 @@ def end_marker_payload(topic: str) -> str:
     return ";".join(END_MARKER[n] for n in TOPIC_FIELDS[topic])
 
 
-def read_topic_stream(spark: SparkSession, connector: str, source: str, topic: str,
-                      options: dict[str, str] | None = None) -> DataFrame:
-    """Subscribe to ``topic`` as a stream of ``message_id, topic, publish_time, value``.
+def read_topic_stream(spark: SparkSession, connector: str, source: str, topics: list[str],
+                      options: dict[str, str] | None = None, start: str | None = None,
+                      limit: int | None = None) -> DataFrame:
+    """Subscribe to ``topics`` as a stream of ``message_id, topic, publish_time, value``.
 
     ``file`` reads a folder of stored feed tables with the fixed message schema
     (the only connector testable without a broker); ``kafka`` and ``pulsar``
     use Spark's connectors when their packages are on the class path, with
-    ``source`` as the bootstrap servers or service URL.
+    ``source`` as the bootstrap servers or service URL. Messages published
+    before ``start`` (a UTC time such as ``2023-01-31T06:00:00``) aren't read.
+    ``limit`` bounds what a micro-batch takes: messages from Kafka and Pulsar,
+    files from a folder.
     """
     opts = dict(options or {})
+    begin = F.lit(start).cast("timestamp") if start else None
     if connector != "file":
         # a new stream starts with what the topic holds; a restarted one goes on where it stopped
         opts.setdefault("startingOffsets", "earliest")
+    if limit:
+        opts[{"file": "maxFilesPerTrigger", "kafka": "maxOffsetsPerTrigger"}.get(connector, "maxEntriesPerTrigger")] = str(limit)
     if connector == "file":
         stream = spark.readStream.schema(FEED_MESSAGE).options(**opts).parquet(source)
-        return stream.where(F.col("topic") == F.lit(topic))
-    if connector == "kafka":
+        messages = stream.where(F.col("topic").isin(topics))
+    elif connector == "kafka":
         raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", source)
-               .option("subscribe", topic).options(**opts).load())
-        return raw.select(
+               .option("subscribe", ",".join(topics)).options(**opts).load())
+        messages = raw.select(
             F.col("offset").alias("message_id"), F.col("topic"),
             F.col("timestamp").alias("publish_time"), F.col("value").cast("string").alias("value"),
         )
-    if connector == "pulsar":
+    elif connector == "pulsar":
         raw = (spark.readStream.format("pulsar").option("service.url", source)
-               .option("topics", topic).options(**opts).load())
-        return raw.select(
-            F.lit(None).cast("bigint").alias("message_id"), F.lit(topic).alias("topic"),
+               .option("topics", ",".join(topics)).options(**opts).load())
+        messages = raw.select(
+            F.lit(None).cast("bigint").alias("message_id"), F.regexp_extract("__topic", "[^/]+$", 0).alias("topic"),
             F.col("__publishTime").alias("publish_time"), F.col("value").cast("string").alias("value"),
         )
-    raise ValueError(f"unknown connector {connector!r}; expected one of {CONNECTORS}")
+    else:
+        raise ValueError(f"unknown connector {connector!r}; expected one of {CONNECTORS}")
+    return messages if begin is None else messages.where(F.col("publish_time") >= begin)

@@ -9,21 +9,19 @@ from tardy.functions.render import file_line
 from tardy.sources.feeds import TOPIC_FIELDS, end_marker_payload
 
 
-def write_report(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write one text file of report lines at ``path``, in window order.
+def write_report(lines: DataFrame, path: str) -> None:
+    """Write one text file of report lines at ``path``, in window order, in place of an earlier one.
 
     ``lines`` has ``window_start, line, latency_ns`` (one row per window, so
     the file holds as many lines as there are windows). Each written line is
     ``<line>; <latency_ns>``. The rows go to a single partition, sorted by
-    window start, so the folder holds exactly one ordered part file. Pass
-    ``mode="overwrite"`` to replace the previous report of the same query and
-    window size.
+    window start, so the folder holds exactly one ordered part file.
     """
     (lines.select("window_start", file_line(F.col("line"), F.col("latency_ns")).alias("value"))
           .repartition(1)
           .sortWithinPartitions("window_start")
           .select("value")
-          .write.mode(mode).text(path))
+          .write.mode("overwrite").text(path))
 
 
 def write_by_grain(results: DataFrame, path: str, mode: str = "errorifexists") -> None:

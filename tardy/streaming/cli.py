@@ -26,6 +26,8 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--glob", default=None, help="file name pattern inside the source folder")
     ap.add_argument("--option", action="append", default=[], metavar="NAME=VALUE",
                     help="option of the source, such as startingOffsets=latest or maxOffsetsPerTrigger=100000")
+    ap.add_argument("--since", default=None, help="start position: leave out messages published before this UTC time")
+    ap.add_argument("--limit", type=int, default=None, help="messages (from a folder: files) taken at a time")
     ap.add_argument("--out", required=True, help="result folder")
     ap.add_argument("--checkpoint", required=True, help="checkpoint folder (shared storage)")
     ap.add_argument("--trigger", default="availableNow")
@@ -37,11 +39,11 @@ def main(argv: list[str] | None = None) -> int:
         opts["pathGlobFilter"] = args.glob
     if args.trigger == "availableNow":
         counts = runner.run_to_end(spark, args.query, args.grain, args.connector, args.source,
-                                   args.out, args.checkpoint, opts)
-        print(json.dumps(counts.__dict__))
+                                   args.out, args.checkpoint, opts, args.since, args.limit)
+        print(json.dumps(counts))
     else:
         q = runner.start(spark, args.query, args.grain, args.connector, args.source,
-                         args.out, args.checkpoint, args.trigger, opts)
+                         args.out, args.checkpoint, args.trigger, opts, args.since, args.limit)
         q.awaitTermination()
     return 0
 

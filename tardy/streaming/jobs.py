@@ -1,137 +1,77 @@
-"""Live versions of the window queries, in append mode.
-
-Each job takes a stream of raw feed messages (``message_id, topic,
-publish_time, value``), decodes it, applies the query's filter *before* the
-watermark (so the watermark follows only rows the query keeps), and emits each
-window's result once, when the watermark passes the window's end. The
-watermark has no grace: a window closes as soon as a later kept message's
-event time reaches its end. A finite feed ends with a marker dated 3020 that
-closes every real window while its own window never closes.
-
-Ranking inside a stream cannot use ``row_number``; it is done with chained
-aggregates. The first aggregate counts per key; a second keeps the top k per
-(window, hash bucket); a third merges the bucket lists into the window's top
-k. Each list therefore holds at most k entries per bucket, however many
-distinct vendors or reasons a window has.
+"""What the live jobs write when windows close, in append mode.
+
+Each job ranks or renders the sums of closed windows with the same operators as
+the batch reports. A micro-batch's results go to a folder of their own that is
+replaced if the batch runs again, so every window is written exactly once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tardy.functions.scoring import score_tenths
-from tardy.functions.time import AM_SLOT, PM_SLOT
-from tardy.operators.aggregates import class_weight_sums
-from tardy.operators.barrier import evaluate_once
-from tardy.operators.filters import boro_rows, slot_rows, vendor_rows
-from tardy.sources import feeds
-from tardy.streaming.windows import start_date, window_of, with_event_time
-
-# Hash buckets used to pre-rank keys before the per-window top k.
-RANK_BUCKETS = 16
-
-
-def decoded_topic(messages: DataFrame, topic: str, name: str | None = None) -> DataFrame:
-    """Decoded valid messages of ``topic``; rejected ones are counted, not kept.
-
-    With ``name``, the counts of input and rejected messages are published as
-    observed metrics of the streaming query under that name.
-    """
-    d = feeds.decode(messages.where(F.col("topic") == F.lit(topic)))
-    if name:
-        d = d.observe(
-            name,
-            F.count(F.lit(1)).alias("messages"),
-            F.count_if(~F.col("ok")).alias("rejected"),
-        )
-    return d.where(F.col("ok"))
-
-
-def _top_k_list(counted: DataFrame, group: list[str], entity: str, sort_key: Column, payload: list[str],
-                k: int, buckets: int = RANK_BUCKETS) -> DataFrame:
-    """Top k entries per ``group`` on a stream of aggregated rows, as one sorted list ``_top``.
-
-    ``sort_key`` ascends (pass a negated score); ties go to ``entity``
-    ascending. Each list entry is a struct holding the ``payload`` columns.
-    """
-    entry = F.struct(sort_key.alias("_key"), F.col(entity).alias("_entity"), *[F.col(c) for c in payload])
-    bucketed = counted.withColumn("_bucket", F.pmod(F.hash(F.col(entity)), F.lit(buckets)))
-    partial = bucketed.groupBy(*group, "_bucket").agg(
-        F.slice(F.array_sort(F.collect_list(entry)), 1, k).alias("_top")
-    )
-    return partial.groupBy(*group).agg(
-        F.slice(F.array_sort(F.flatten(F.collect_list("_top"))), 1, k).alias("_top")
-    )
-
-
-def _top_k(counted: DataFrame, group: list[str], entity: str, sort_key: Column, payload: list[str],
-           k: int, buckets: int = RANK_BUCKETS) -> DataFrame:
-    """Top k rows per ``group``: ``group`` plus ``rank INT`` and the ``payload`` columns."""
-    merged = _top_k_list(counted, group, entity, sort_key, payload, k, buckets)
-    return merged.select(*group, F.posexplode("_top").alias("_pos", "_e")).select(
-        *group, (F.col("_pos") + 1).cast("int").alias("rank"), *[F.col("_e")[c].alias(c) for c in payload]
-    )
-
-
-def boro_delay_stream(decoded: DataFrame, grain: str) -> DataFrame:
-    """``window_start, boro, avg_delay`` per closed window."""
-    rows = with_event_time(boro_rows(decoded), grain)
-    agg = rows.groupBy(window_of(grain).alias("w"), "boro").agg(F.avg("delay_min").alias("avg_delay"))
-    return agg.select(start_date(F.col("w")).alias("window_start"), "boro", "avg_delay")
-
-
-def vendor_rank_stream(decoded: DataFrame, grain: str, k: int = 5) -> DataFrame:
-    """``window_start, rank, vendor, score``: top k vendors per closed window."""
-    rows = with_event_time(vendor_rows(decoded), grain)
-    partials = rows.groupBy(window_of(grain).alias("w"), "vendor").agg(*class_weight_sums()).withColumn(
-        "tenths", score_tenths(F.col("traffic"), F.col("mechanical"), F.col("other")))
-    ranked = _top_k(partials, ["w"], "vendor", -F.col("tenths"), ["vendor", "tenths"], k)
-    return ranked.select(
-        start_date(F.col("w")).alias("window_start"), "rank", "vendor",
-        (F.col("tenths") / F.lit(10.0)).alias("score"),
-    )
-
-
-def reason_count_stream(decoded: DataFrame, grain: str, slot: str | None = None,
-                        delay: str = "0 seconds") -> DataFrame:
-    """Counts per (window, slot, reason) of one or both slots, on a watermarked stream."""
-    rows = slot_rows(decoded)
-    if slot is not None:
-        rows = rows.where(F.col("slot") == F.lit(slot))
-    rows = with_event_time(rows, grain, delay=delay)
-    return rows.groupBy(window_of(grain).alias("w"), "slot", "reason").agg(F.count(F.lit(1)).alias("n"))
-
-
-def top_reasons_stream(decoded: DataFrame, grain: str, k: int = 3) -> DataFrame:
-    """``window_start, slot, rank, reason, n``: top k reasons per slot per closed window."""
-    counts = reason_count_stream(decoded, grain)
-    ranked = _top_k(counts, ["w", "slot"], "reason", -F.col("n"), ["reason", "n"], k)
-    return ranked.select(start_date(F.col("w")).alias("window_start"), "slot", "rank", "reason", "n")
-
-
-def _slot_ranking(rows: DataFrame, grain: str, slot: str, k: int) -> DataFrame:
-    counts = rows.where(F.col("slot") == F.lit(slot)).groupBy(window_of(grain).alias("w"), "reason").agg(
-        F.count(F.lit(1)).alias("n"))
-    listed = _top_k_list(counts, ["w"], "reason", -F.col("n"), ["reason", "n"], k)
-    return listed.select("w", F.transform("_top", lambda e: F.struct(e["reason"].alias("reason"),
-                                                                      e["n"].alias("n"))).alias("ranking"))
-
-
-def split_stream(decoded: DataFrame, grain: str, k: int = 3) -> DataFrame:
-    """``window_start, am, pm``: each slot ranked on its own branch, paired by window.
-
-    Both slots share one watermark, taken before the split: the slot filters
-    sit behind a generator barrier, so the optimizer cannot push them below
-    the watermark (each branch would then track only its own slot's times and
-    the query would wait for the slower one). The two branches are joined with
-    a full outer stream-stream join on the window, so a window with one slot
-    is emitted with a null for the other once the watermark passes it.
-    """
-    rows = evaluate_once(with_event_time(slot_rows(decoded), grain), ["slot"])
-    am = _slot_ranking(rows, grain, AM_SLOT, k).select(F.col("w").alias("w_am"), F.col("ranking").alias("am"))
-    pm = _slot_ranking(rows, grain, PM_SLOT, k).select(F.col("w").alias("w_pm"), F.col("ranking").alias("pm"))
-    joined = am.join(pm, F.col("w_am") == F.col("w_pm"), "full_outer")
-    return joined.select(
-        start_date(F.coalesce(F.col("w_am"), F.col("w_pm"))).alias("window_start"), "am", "pm"
-    )
+from tardy.functions.render import file_line, latency_ns
+from tardy.operators import partials as p
+from tardy.operators.joins import slot_cogroup
+from tardy.streaming.windows import OpenWindows
+
+
+def boro_means(windows: DataFrame) -> DataFrame:
+    """``window_start, boro, avg_delay``."""
+    return windows.select("window_start", F.col("name").alias("boro"), (F.col("minutes") / F.col("reports")).alias("avg_delay"))
+
+
+def top_reasons(windows: DataFrame) -> DataFrame:
+    """``window_start, slot, rank, reason, n``: the most frequent reasons per slot."""
+    return p.ranked_names(windows).select("window_start", "slot", "rank", F.col("name").alias("reason"), F.col("reports").alias("n"))
+
+
+def slot_pairs(windows: DataFrame) -> DataFrame:
+    """``window_start, am, pm``: the rankings of both slots side by side, either possibly missing."""
+    return slot_cogroup(top_reasons(windows))
+
+
+def top_vendors(windows: DataFrame) -> DataFrame:
+    """``window_start, rank, vendor, score``: the companies with the highest scores."""
+    return p.ranked_names(windows).select("window_start", "rank", F.col("name").alias("vendor"), F.col("value").alias("score"))
+
+
+class ClosedWindows:
+    """``foreachBatch`` handler that writes ``result`` of the windows each micro-batch closes to ``out_dir``."""
+
+    def __init__(self, out_dir: str, reports: list[tuple[str, str]], result: Callable[[DataFrame], DataFrame]):
+        self.out_dir = out_dir.rstrip("/")
+        self.windows = OpenWindows(store_of(out_dir), reports)
+        self.result = result
+
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        closed = self.windows.advance(messages, batch_id).where("closed")
+        # the first batch always writes, so that readers find the columns
+        if batch_id == 0 or not closed.isEmpty():
+            self.write(self.result(closed), batch_id)
+
+    def write(self, result: DataFrame, batch_id: int) -> None:
+        result.coalesce(1).write.mode("overwrite").parquet(f"{self.out_dir}/batch_id={batch_id}")
+
+
+class ClosedReports(ClosedWindows):
+    """Writes report lines, also as text: one folder per query and window size, each line ending with its latency."""
+
+    def __init__(self, out_dir: str, reports: list[tuple[str, str]] = p.REPORTS):
+        super().__init__(out_dir, reports, p.report_lines)
+
+    def write(self, result: DataFrame, batch_id: int) -> None:
+        super().write(result, batch_id)
+        lines = result.sparkSession.read.schema(result.schema).parquet(f"{self.out_dir}/batch_id={batch_id}")
+        text = file_line(F.col("line"), latency_ns(F.col("newest_arrival"))).alias("value")
+        (lines.repartition("query", "grain").sortWithinPartitions(*p.WINDOW)
+              .select("query", "grain", F.lit(batch_id).alias("batch_id"), text)
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("query", "grain", "batch_id").text(f"{self.out_dir}/_text"))
+
+
+def store_of(out_dir: str) -> str:
+    """Where a live job keeps its open windows; readers of ``out_dir`` skip it."""
+    return f"{out_dir.rstrip('/')}/_windows"

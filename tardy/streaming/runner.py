@@ -1,116 +1,86 @@
-"""Starting the live jobs: sources, sinks, triggers and run counters."""
+"""Starting the live jobs: sources, handlers, triggers and message counts."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tardy.schemas import FEED_MESSAGE, REPORT_LINE
+from tardy.operators import partials as p
+from tardy.schemas import REPORT_LINE
 from tardy.session import prepare
 from tardy.sources import feeds
 from tardy.streaming import jobs, running
 from tardy.streaming.ingest import LineIngest, close_feeds
-
-# Live queries by name: the topic each reads and how its result is written.
-APPEND_QUERIES = {
-    "boro_delay": (feeds.BORO_TOPIC, jobs.boro_delay_stream),
-    "top_reasons": (feeds.REASON_TOPIC, jobs.top_reasons_stream),
-    "split": (feeds.REASON_TOPIC, jobs.split_stream),
-    "vendor_rank": (feeds.VENDOR_TOPIC, jobs.vendor_rank_stream),
+from tardy.streaming.windows import TOPIC_OF, message_counts
+
+# Live queries that write each window once, when it closes: what they count and their result.
+CLOSING_QUERIES = {
+    "boro_delay": (p.BORO, jobs.boro_means),
+    "top_reasons": (p.REASON, jobs.top_reasons),
+    "split": (p.REASON, jobs.slot_pairs),
+    "vendor_rank": (p.VENDOR, jobs.top_vendors),
 }
 RUNNING_QUERIES = {"running_merge": "merge", "running_join": "join"}
-QUERIES = (*APPEND_QUERIES, *RUNNING_QUERIES, "ingest_lines")
-
-
-@dataclass
-class RunCounts:
-    """What a finished run processed: input rows, rejected messages, rows dropped as late."""
-
-    batches: int = 0
-    input_rows: int = 0
-    rejected: int = 0
-    late_dropped: int = 0
-    extra: dict = field(default_factory=dict)
-
+QUERIES = (*CLOSING_QUERIES, *RUNNING_QUERIES, "reports", "ingest_lines")
 
-def run_counts(query: StreamingQuery, metric: str = "feed_checks") -> RunCounts:
-    """Sum the progress reports of a query still held in memory."""
-    counts = RunCounts()
-    for p in query.recentProgress:
-        counts.batches += 1
-        counts.input_rows += p.numInputRows
-        observed = (p.observedMetrics or {}).get(metric)
-        if observed is not None:
-            counts.rejected += observed["rejected"] or 0
-        for op in p.stateOperators or []:
-            counts.late_dropped += op.numRowsDroppedByWatermark or 0
-    return counts
 
-
-def _trigger(writer, trigger: str):
-    if trigger == "availableNow":
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=trigger)
+def _handler(query: str, grain: str, out_dir: str):
+    """The topics a live query reads and its ``foreachBatch`` handler."""
+    if query == "reports":
+        return list(feeds.TOPICS), jobs.ClosedReports(out_dir)
+    if query in CLOSING_QUERIES:
+        counted, result = CLOSING_QUERIES[query]
+        return [TOPIC_OF[counted]], jobs.ClosedWindows(out_dir, [(counted, grain)], result)
+    if query in RUNNING_QUERIES:
+        return [feeds.REASON_TOPIC], running.RankingChangelog(out_dir, grain, RUNNING_QUERIES[query])
+    raise ValueError(f"unknown query {query!r}; expected one of {QUERIES}")
 
 
 def start(spark: SparkSession, query: str, grain: str, connector: str, source: str,
           out_dir: str, checkpoint_dir: str, trigger: str = "availableNow",
-          source_options: dict[str, str] | None = None) -> StreamingQuery:
+          source_options: dict[str, str] | None = None, since: str | None = None,
+          limit: int | None = None) -> StreamingQuery:
     """Start one live query and return its handle.
 
     ``source`` is a folder of stored feed or line tables for the ``file``
     connector (``source_options`` may hold ``pathGlobFilter``), or the broker
-    address for ``kafka`` and ``pulsar``. Append queries write each closed
-    window once to Parquet under ``out_dir``; running rankings write their
-    counts store and changelog there; ``ingest_lines`` writes incidents,
-    quarantine and feeds there. All keep their progress in ``checkpoint_dir``.
+    address for ``kafka`` and ``pulsar``; ``since`` and ``limit`` are the start
+    position and read limit of ``read_topic_stream``. ``reports`` runs all
+    queries at all window sizes and needs no ``grain``. Results and the state of
+    open windows go to ``out_dir``, progress to ``checkpoint_dir``.
     """
     prepare(spark)
     opts = dict(source_options or {})
     if query == "ingest_lines":
         if connector != "file":
             raise ValueError("ingest_lines reads landed export files; use the file connector")
-        lines = spark.readStream.schema(REPORT_LINE).options(**opts).parquet(source)
-        writer = lines.writeStream.foreachBatch(LineIngest(out_dir)).option("checkpointLocation", checkpoint_dir)
-        return _trigger(writer, trigger).start()
-    if query in APPEND_QUERIES:
-        topic, build = APPEND_QUERIES[query]
-        messages = feeds.read_topic_stream(spark, connector, source, topic, opts)
-        result = build(jobs.decoded_topic(messages, topic, name="feed_checks"), grain)
-        writer = (result.writeStream.outputMode("append").format("parquet")
-                  .option("path", out_dir).option("checkpointLocation", checkpoint_dir))
-        return _trigger(writer, trigger).start()
-    if query in RUNNING_QUERIES:
-        messages = feeds.read_topic_stream(spark, connector, source, feeds.REASON_TOPIC, opts)
-        counts = running.running_counts(jobs.decoded_topic(messages, feeds.REASON_TOPIC, name="feed_checks"), grain)
-        handler = running.RankingChangelog(out_dir, RUNNING_QUERIES[query])
-        writer = (counts.writeStream.outputMode("update").foreachBatch(handler)
-                  .option("checkpointLocation", checkpoint_dir))
-        return _trigger(writer, trigger).start()
-    raise ValueError(f"unknown query {query!r}; expected one of {QUERIES}")
+        stream, handler = spark.readStream.schema(REPORT_LINE).options(**opts).parquet(source), LineIngest(out_dir)
+    else:
+        topics, handler = _handler(query, grain, out_dir)
+        stream = feeds.read_topic_stream(spark, connector, source, topics, opts, since, limit)
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
+    when = {"availableNow": True} if trigger == "availableNow" else {"processingTime": trigger}
+    return writer.trigger(**when).start()
 
 
 def run_to_end(spark: SparkSession, query: str, grain: str, connector: str, source: str,
-               out_dir: str, checkpoint_dir: str, source_options: dict[str, str] | None = None) -> RunCounts:
-    """Process everything available now, wait for the end, and return the run counts.
+               out_dir: str, checkpoint_dir: str, source_options: dict[str, str] | None = None,
+               since: str | None = None, limit: int | None = None) -> list[dict]:
+    """Process everything available now, wait for the end, and return the message counts.
 
-    For ``ingest_lines`` the end markers are appended once the input is done.
+    The counts cover all runs on ``out_dir`` (see ``message_counts``). For
+    ``ingest_lines`` there are none, and the end markers are written once the
+    input is done.
     """
-    q = start(spark, query, grain, connector, source, out_dir, checkpoint_dir, "availableNow", source_options)
-    q.awaitTermination()
-    counts = run_counts(q)
+    start(spark, query, grain, connector, source, out_dir, checkpoint_dir, "availableNow", source_options, since, limit).awaitTermination()
     if query == "ingest_lines":
         close_feeds(spark, out_dir)
-    return counts
+        return []
+    return message_counts(spark, jobs.store_of(out_dir))
 
 
 def read_result(spark: SparkSession, query: str, out_dir: str) -> DataFrame:
     """The result a live query has written so far."""
     if query in RUNNING_QUERIES:
         return running.latest_rankings(running.read_changelog(spark, out_dir))
-    topic, build = APPEND_QUERIES[query]
-    messages = spark.createDataFrame([], FEED_MESSAGE)
-    schema = build(jobs.decoded_topic(messages, topic, name="feed_checks"), "day").schema
-    return spark.read.schema(schema).parquet(out_dir)
+    return spark.read.parquet(out_dir).drop("batch_id")

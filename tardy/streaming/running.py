@@ -1,21 +1,10 @@
 """Continuously revised slot rankings with a changelog.
 
-Counts per (window, slot, reason) are kept by a streaming aggregate in update
-mode, so each micro-batch emits only the keys whose counts changed, with
-their current totals. Rankings need all of a window's counts, not just the
-changed ones, so every micro-batch (in ``foreachBatch``):
-
-1. upserts the changed counts into a stored counts table (appended under
-   ``counts/batch_id=<id>/bucket=<month>``, newest batch wins per key);
-2. re-ranks only the windows it touched, reading only the month folders
-   that hold them;
-3. writes one changelog revision per touched window under
-   ``changelog/batch_id=<id>``, and the same revisions as ``key; value``
-   text lines under ``changelog_text/batch_id=<id>``.
-
-Every write of batch ``N`` replaces exactly what an earlier attempt of batch
-``N`` wrote, and reads only batches up to ``N``, so a retried batch gives the
-same result: each micro-batch is idempotent.
+Every micro-batch adds its messages to the sums of the open windows (see
+``tardy.streaming.windows``), ranks the windows it touched anew, and writes one
+revision per touched window under ``changelog/batch_id=<id>``, and the same
+revisions as ``key; value`` text lines under ``changelog_text/batch_id=<id>``.
+A batch that is run again replaces exactly what its earlier attempt wrote.
 
 The two slot rankings of a window are combined either by union and
 regrouping (``merge``) or by a full outer join on the window start (``join``).
@@ -25,26 +14,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tardy.functions.time import AM_SLOT, PM_SLOT
-from tardy.operators.filters import drop_end_marker
 from tardy.operators.joins import slot_cogroup, slot_merge
-from tardy.operators.ranking import top_reasons
-from tardy.streaming.jobs import reason_count_stream
-from tardy.streaming.windows import start_date
+from tardy.operators.partials import REASON
+from tardy.streaming.jobs import store_of, top_reasons
+from tardy.streaming.windows import OpenWindows
 
-# Rankings stay revisable for this long after a window ends.
-GRACE = "1 minute"
+# Rankings stay revisable for this many seconds after a window ends.
+GRACE_S = 60
 VARIANTS = ("merge", "join")
 
 
-def running_counts(decoded: DataFrame, grain: str) -> DataFrame:
-    """Update-mode counts ``window_start, slot, reason, n``; the end marker is dropped."""
-    counts = reason_count_stream(drop_end_marker(decoded), grain, delay=GRACE)
-    return counts.select(start_date(F.col("w")).alias("window_start"), "slot", "reason", "n")
-
-
 def _entries(ranking, sep: str):
     return F.array_join(
         F.transform(ranking, lambda x: F.concat(x["reason"], F.lit(":"), x["n"].cast("string"), F.lit(" "))), sep
@@ -66,42 +47,18 @@ def changelog_value(am, pm, variant: str):
 
 
 class RankingChangelog:
-    """``foreachBatch`` handler keeping a counts store and a ranking changelog under ``store_dir``."""
+    """``foreachBatch`` handler keeping open windows and a ranking changelog under ``store_dir``."""
 
-    def __init__(self, store_dir: str, variant: str = "merge", k: int = 3):
+    def __init__(self, store_dir: str, grain: str, variant: str = "merge"):
         if variant not in VARIANTS:
             raise ValueError(f"variant must be one of {VARIANTS}")
         self.store_dir = store_dir.rstrip("/")
+        self.windows = OpenWindows(store_of(store_dir), [(REASON, grain)], GRACE_S, keep_marker=False)
         self.variant = variant
-        self.k = k
-
-    @property
-    def counts_dir(self) -> str:
-        return f"{self.store_dir}/counts"
-
-    @property
-    def changelog_dir(self) -> str:
-        return f"{self.store_dir}/changelog"
-
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        batch_dir = f"{self.counts_dir}/batch_id={batch_id}"
-        # one file per month bucket and batch: few files even when a batch touches many windows
-        (updates.withColumn("bucket", F.trunc("window_start", "month"))
-                .repartition("bucket")
-                .write.mode("overwrite").partitionBy("bucket").parquet(batch_dir))
-        written = spark.read.schema(updates.schema).parquet(batch_dir)
-        touched = [r["window_start"] for r in written.select("window_start").distinct().collect()]
-        buckets = sorted({d.replace(day=1) for d in touched})
-        store_schema = T.StructType([*updates.schema.fields, T.StructField("bucket", T.DateType()),
-                                     T.StructField("batch_id", T.LongType())])
-        stored = (
-            spark.read.schema(store_schema).parquet(self.counts_dir)
-            .where(F.col("bucket").isin(buckets) & (F.col("batch_id") <= F.lit(batch_id)))
-            .where(F.col("window_start").isin(touched))
-        )
-        current = stored.groupBy("window_start", "slot", "reason").agg(F.max_by("n", "batch_id").alias("n"))
-        ranked = top_reasons(current, self.k)
+
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        touched = self.windows.advance(messages, batch_id).where("touched")
+        ranked = top_reasons(touched)
         paired = slot_merge(ranked) if self.variant == "merge" else slot_cogroup(ranked)
         revision = paired.select(
             "window_start",
@@ -110,14 +67,10 @@ class RankingChangelog:
             F.date_format("window_start", "yyyy-MM-dd").alias("key"),
             changelog_value(F.col("am"), F.col("pm"), self.variant).alias("value"),
         )
-        revision = materialize_batch(revision, f"{self.changelog_dir}/batch_id={batch_id}")
-        changelog_lines(revision).write.mode("overwrite").text(f"{self.store_dir}/changelog_text/batch_id={batch_id}")
-
-
-def materialize_batch(df: DataFrame, path: str) -> DataFrame:
-    """Write one batch's revisions as a single file at ``path`` and read them back."""
-    df.coalesce(1).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+        path = f"{self.store_dir}/changelog/batch_id={batch_id}"
+        revision.coalesce(1).write.mode("overwrite").parquet(path)
+        written = messages.sparkSession.read.schema(revision.schema).parquet(path)
+        changelog_lines(written).write.mode("overwrite").text(f"{self.store_dir}/changelog_text/batch_id={batch_id}")
 
 
 def read_changelog(spark: SparkSession, store_dir: str) -> DataFrame:

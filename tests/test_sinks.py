@@ -19,7 +19,8 @@ def test_report_file_is_one_ordered_file(spark, data_dir, scratch_dir):
     days = [line.split(";")[0] for line in lines]
     assert days == sorted(days) and len(days) == boro.boro_delay_week(spark, tables).select("window_start").distinct().count()
     assert all(line.count("; ") >= 2 for line in lines)
-    write_report(boro.boro_report_lines_week(spark, tables), out, mode="overwrite")
+    write_report(boro.boro_report_lines_week(spark, tables), out)
+    assert len([p for p in os.listdir(out) if p.startswith("part-")]) == 1
 
 
 def test_folders_per_grain(spark, data_dir, scratch_dir):

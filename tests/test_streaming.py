@@ -37,17 +37,15 @@ def test_late_rows_are_dropped_after_the_window_closes(spark, scratch_dir):
     ]
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
     i = 0
-    dropped = 0
     for b, values in enumerate(batches):
         land(spark, scratch_dir, f"b{b}", [msg(i + j, v) for j, v in enumerate(values)])
         i += len(values)
         counts = runner.run_to_end(spark, "top_reasons", "day", "file", os.path.join(scratch_dir, "feed"), out, ck)
-        dropped += counts.late_dropped
     got = {(r.window_start, r.slot): r.n for r in spark.read.parquet(out).collect()}
     # 01-01 keeps its two on-time rows; the late 07:00 row is dropped; 03-05 never closes
     assert got == {(dt.date(2024, 1, 1), AM_SLOT): 1, (dt.date(2024, 1, 1), "PM : 12:00-19:00"): 1,
                    (dt.date(2024, 1, 2), AM_SLOT): 3}
-    assert dropped == 1
+    assert counts == [{"query": "query2", "grain": "day", "messages": 7, "rejected": 0, "late": 1}]
 
 
 def test_restart_resumes_without_loss_or_repeats(spark, scratch_dir):

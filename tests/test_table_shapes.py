@@ -68,5 +68,5 @@ def test_brokers_start_at_the_earliest_message():
         for connector in ("kafka", "pulsar"):
             reader = Reader()
             with pytest.raises(LookupError):
-                feeds.read_topic_stream(reader, connector, "host:1", feeds.BORO_TOPIC, given)
+                feeds.read_topic_stream(reader, connector, "host:1", [feeds.BORO_TOPIC], given)
             assert reader.options_["startingOffsets"] == start
