@@ -26,11 +26,11 @@ def write_reports(lines: DataFrame, out_dir: str) -> None:
     """Write ``<out_dir>/<query>/<grain>`` for every report, each as one text file in window order.
 
     The files of an earlier run are replaced, also by an empty file where a
-    report has no windows any more. ``lines`` is read once per report.
+    report has no windows any more. ``lines`` has ``query, grain, window_start,
+    line, latency_ns`` and is read once per report.
     """
-    timed = lines.withColumn("latency_ns", latency_ns(F.col("newest_arrival")))
     for query, grain in REPORTS:
-        own = timed.where((F.col("query") == query) & (F.col("grain") == grain))
+        own = lines.where((F.col("query") == query) & (F.col("grain") == grain))
         write_report(own, f"{out_dir.rstrip('/')}/{query}/{grain}")
 
 
@@ -39,6 +39,7 @@ def run_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
     The files go to ``out_dir``, by default ``reports`` in the shared folder.
     """
-    lines = materialize(all_report_lines(spark, tables_dir))
+    lines = all_report_lines(spark, tables_dir)
+    lines = materialize(lines.withColumn("latency_ns", latency_ns(F.col("newest_arrival"))))
     write_reports(lines, out_dir or f"{shared_dir(spark)}/reports")
     return lines.select(*WINDOW, "line")
