@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tardy.functions.scoring import score_tenths
 from tardy.functions.time import window_end, window_start
 from tardy.operators import aggregates as agg
 from tardy.operators import ingest as ing
@@ -139,6 +140,39 @@ def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def late_vendor_rank_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What late messages do to the weekly company ranking.
+
+    ``window_start, vendor, score_all, rank_all, score_live, rank_live, late``:
+    companies among the first five over all messages, or over those that a live
+    run without grace keeps (null for a company that has late messages only), and
+    how many of their messages came late.
+    """
+    d = decoded_feeds(spark, tables_dir)
+    rows = vendor_rows(d.where(F.col("ok") & (F.col("topic") == F.lit(feeds.VENDOR_TOPIC))))
+    rows = rows.select("message_id", "topic", "occurred_on", "reason", "vendor", "delay_min")
+    start = window_start(F.col("occurred_on"), "week")
+    late = F.coalesce(window_end(start, "week") <= F.col("newest_before"), F.lit(False))
+    scanned = prior_max(rows, ["topic"], "message_id", "occurred_on", "newest_before").withColumns({"window_start": start, "is_late": late})
+    tenths = score_tenths(F.col("traffic"), F.col("mechanical"), F.col("other"))
+    sums = scanned.where(F.year("window_start") < 3020).groupBy("window_start", "vendor", "is_late").agg(
+        *agg.class_weight_sums(), F.count(F.lit(1)).alias("n"))
+    scored = sums.withColumn("tenths", tenths).groupBy("window_start", "vendor").agg(
+        F.sum("tenths").alias("all"),
+        F.sum(F.when(~F.col("is_late"), F.col("tenths"))).alias("live"),
+        F.sum(F.when(F.col("is_late"), F.col("n")).otherwise(0)).alias("late"),
+    )
+    week = Window.partitionBy("window_start")
+    ranked = scored.withColumns({
+        "rank_all": F.row_number().over(week.orderBy(F.desc("all"), "vendor")),
+        "rank_live": F.row_number().over(week.orderBy(F.desc_nulls_last("live"), "vendor")),
+    }).withColumn("rank_live", F.when(F.col("live").isNotNull(), F.col("rank_live")))
+    return ranked.where("rank_all <= 5 or rank_live <= 5").select(
+        "window_start", "vendor", (F.col("all") / F.lit(10.0)).alias("score_all"), "rank_all",
+        (F.col("live") / F.lit(10.0)).alias("score_live"), "rank_live", "late",
+    )
+
+
 def window_latency_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per emitted daily borough result: the newest arrival among its messages and the latency.
 

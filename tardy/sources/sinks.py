@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tardy.functions.render import file_line
+from tardy.session import materialize
 from tardy.sources.feeds import TOPIC_FIELDS, end_marker_payload
 
+# Messages of a topic that are published by one task, before the next ones.
+ROWS_PER_WRITE = 1_000_000
+
 
 def write_report(lines: DataFrame, path: str) -> None:
     """Write one text file of report lines at ``path``, in window order, in place of an earlier one.
@@ -34,21 +38,26 @@ def write_feeds(messages: DataFrame, path: str, mode: str = "errorifexists") ->
     messages.write.mode(mode).partitionBy("topic").parquet(path)
 
 
-def publish(messages: DataFrame, connector: str, target: str) -> None:
+def publish(messages: DataFrame, connector: str, target: str, rows_per_write: int = ROWS_PER_WRITE) -> None:
     """Publish ``topic, seq, value`` messages in order of ``seq``, the end markers last.
 
-    The markers are written only when all data is: a live query that saw one
-    early would take everything after it for late. ``kafka`` needs Spark's
-    Kafka connector on the class path; ``target`` is then the bootstrap
-    servers. ``pulsar`` needs a Pulsar connector; ``target`` is its service
-    URL. ``file`` appends feed tables that live queries read, one folder per
-    topic under ``target``.
+    Ranges of ``seq`` are written one after the other, and within a range each
+    topic by one task, so a topic keeps its order in a broker's partition and in
+    the files that a live query reads oldest first. The markers follow when all
+    data is written: a live query that saw one early would take everything after
+    it for late. ``kafka`` needs Spark's Kafka connector on the class path;
+    ``target`` is then the bootstrap servers (``pulsar``: its service URL).
+    ``file`` appends feed tables that live queries read, one folder per topic
+    under ``target``.
     """
     if connector not in ("file", "kafka", "pulsar"):
         raise ValueError(f"unknown connector {connector!r}")
+    messages = materialize(messages.select("topic", "seq", "value"))
     marker = F.col("value").isin([end_marker_payload(topic) for topic in TOPIC_FIELDS])
-    for part in (messages.where(~marker), messages.where(marker)):
-        ordered = part.repartitionByRange("topic", "seq").sortWithinPartitions("topic", "seq")
+    first, last = messages.agg(F.min("seq"), F.max("seq")).first()
+    ranges = [(~marker) & F.col("seq").between(low, low + rows_per_write - 1) for low in range(first or 0, (last or 0) + 1, rows_per_write)]
+    for chosen in [*ranges, marker]:
+        ordered = messages.where(chosen).repartition("topic").sortWithinPartitions("topic", "seq")
         if connector == "file":
             stored = ordered.select(F.col("seq").cast("bigint").alias("message_id"), "topic", F.current_timestamp().alias("publish_time"), "value")
             stored.write.mode("append").partitionBy("topic").parquet(target)
