@@ -83,29 +83,34 @@ def in_windows(daily: DataFrame, reports: list[tuple[str, str]] = REPORTS) -> Da
     return daily.select("*", F.inline(F.array_compact(F.array(*sizes))))
 
 
-def ranked_names(windows: DataFrame) -> DataFrame:
-    """The names each report lists, with their ``rank`` per window and slot.
+def valued_names(windows: DataFrame) -> DataFrame:
+    """Every name's place and figure in its window and slot.
 
     ``windows`` holds merged sums per query, grain and window. Boroughs are
-    listed by name; reasons and companies by count or score, ties by name.
-    ``value`` is the mean or score, ``window_arrival`` the newest arrival of all
-    the window's rows, listed or not.
+    placed by name; reasons and companies by count or score, ties by name.
+    ``value`` is the mean, count or score, ``listed`` whether the report shows
+    it, ``window_arrival`` the newest arrival of all the window's rows.
     """
     query = F.col("query")
     tenths = score_tenths(F.col("traffic"), F.col("mechanical"), F.col("other"))
     weight = F.when(query == REASON, F.col("reports")).when(query == VENDOR, tenths).otherwise(0)
-    value = F.when(query == BORO, F.col("minutes") / F.col("reports")).when(query == VENDOR, F.col("weight") / F.lit(10.0))
+    value = (F.when(query == BORO, F.col("minutes") / F.col("reports")).when(query == VENDOR, F.col("weight") / F.lit(10.0))
+             .otherwise(F.col("reports").cast("double")))
     window = Window.partitionBy(*WINDOW)
     rank = F.row_number().over(Window.partitionBy(*WINDOW, "slot").orderBy(F.desc("weight"), "name"))
     places = F.when(query == REASON, PLACES[REASON]).when(query == VENDOR, PLACES[VENDOR]).otherwise(F.col("rank"))
     return (
         windows.withColumn("weight", weight)
         .withColumns({"rank": rank, "window_arrival": F.max("newest_arrival").over(window)})
-        .where(F.col("rank") <= places)
-        .withColumn("value", value)
+        .withColumns({"listed": F.col("rank") <= places, "value": value})
     )
 
 
+def ranked_names(windows: DataFrame) -> DataFrame:
+    """The names each report lists (see ``valued_names``)."""
+    return valued_names(windows).where("listed")
+
+
 def report_lines(windows: DataFrame) -> DataFrame:
     """``query, grain, window_start, line, newest_arrival`` from merged sums per window."""
     query, start = F.col("query"), F.col("window_start")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tardy.functions.scoring import score_tenths
@@ -13,8 +13,8 @@ from tardy.operators.filters import boro_rows, drop_end_marker, slot_rows, vendo
 from tardy.operators.joins import slot_cogroup
 from tardy.operators.ranking import top_reasons
 from tardy.operators.sequence import dense_sequence, prior_max
-from tardy.plans.ingest import reports_path
-from tardy.session import prepare
+from tardy.plans.ingest import checked_reports, reports_path
+from tardy.session import materialize, prepare, shared_dir
 from tardy.sources import feeds
 from tardy.sources.reports import read_reports
 
@@ -75,6 +75,39 @@ def json_to_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.from_json_record(texts, "text")
 
 
+def report_payloads() -> Column:
+    """One ``topic, value`` struct per topic from a cleaned report with its ``time_text``."""
+    fields = {
+        "occurred_on": F.col("time_text"), "boro": F.col("boro"), "reason": F.col("reason"),
+        "vendor": F.col("vendor"), "delay_min": F.col("delay_min"),
+    }
+    return F.array(*[F.struct(F.lit(t).alias("topic"), feeds.payload(t, fields).alias("value")) for t in feeds.TOPICS])
+
+
+def check_feed_delivery(spark: SparkSession, tables_dir: str, resend_dir: str | None = None) -> DataFrame:
+    """Messages of which the feeds hold another number of copies than the export gives: ``topic, value, sent, received``.
+
+    Every missing copy is written to ``resend_dir``, one folder per topic, to be
+    sent again (by default to ``resend`` in the shared folder, in place of earlier ones).
+    """
+    rows = ing.accepted(checked_reports(spark, tables_dir), keep=("time_text",))
+    markers = spark.createDataFrame([(t, feeds.end_marker_payload(t)) for t in feeds.TOPICS], "topic string, value string")
+    sent = rows.select(F.inline(report_payloads())).unionByName(markers)
+    received = feeds.read_feed_table(spark, feeds_path(tables_dir)).select("topic", "value")
+    copies = sent.select("*", F.lit(1).alias("s"), F.lit(0).alias("r")).unionByName(received.select("*", F.lit(0).alias("s"), F.lit(1).alias("r")))
+    counts = copies.groupBy("topic", "value").agg(F.sum("s").alias("sent"), F.sum("r").alias("received"))
+    different = materialize(counts.where("sent <> received"))
+    missing = different.where("sent > received").select("topic", "value", F.explode(F.sequence(F.col("received") + 1, F.col("sent"))).alias("copy"))
+    missing.write.mode("overwrite").partitionBy("topic").parquet(resend_dir or f"{shared_dir(spark)}/resend")
+    return different
+
+
+def delivery_totals(different: DataFrame) -> DataFrame:
+    """Per topic, the lost and the surplus copies in the result of ``check_feed_delivery``."""
+    more = F.col("received") - F.col("sent")
+    return different.groupBy("topic").agg(F.sum(F.greatest(-more, F.lit(0))).alias("lost"), F.sum(F.greatest(more, F.lit(0))).alias("surplus"))
+
+
 def publish_query_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three topic payloads of every accepted report, in export order, plus end markers.
 
@@ -92,16 +125,7 @@ def publish_query_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = ing.accepted(checked, keep=keep)
     chunk = F.struct(F.col("src_file"), (F.col("src_row") / F.lit(ROWS_PER_CHUNK)).cast("bigint"))
     numbered, last = dense_sequence(rows, [], ["src_file", "src_row"], chunk, "seq", with_total=True)
-    fields = {
-        "occurred_on": F.col("time_text"), "boro": F.col("boro"), "reason": F.col("reason"),
-        "vendor": F.col("vendor"), "delay_min": F.col("delay_min"),
-    }
-    messages = numbered.select(
-        "seq",
-        F.explode(F.array(*[
-            F.struct(F.lit(t).alias("topic"), feeds.payload(t, fields).alias("value")) for t in feeds.TOPICS
-        ])).alias("m"),
-    ).select("m.topic", "seq", "m.value")
+    messages = numbered.select("seq", F.inline(report_payloads())).select("topic", "seq", "value")
     markers = spark.createDataFrame(
         [(t, last + 1, feeds.end_marker_payload(t)) for t in feeds.TOPICS], "topic string, seq bigint, value string"
     )
@@ -182,14 +206,11 @@ def window_latency_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = decoded_feeds(spark, tables_dir)
     rows = boro_rows(decoded.where(F.col("ok") & (F.col("topic") == F.lit(feeds.BORO_TOPIC))))
     per_day = rows.groupBy(window_start(F.col("occurred_on"), "day").alias("window_start")).agg(
-        F.max("publish_time").alias("newest_arrival")
+        F.max("publish_time").alias("newest_arrival"), F.max("occurred_on").alias("newest_event")
     )
-    # the newest kept event time: one scalar, read once
-    watermark = rows.agg(F.max("occurred_on").alias("wm")).first()["wm"]
-    if watermark is None:
-        closed = per_day.where(F.lit(False))  # an empty feed closes no window
-    else:
-        closed = per_day.where(window_end(F.col("window_start"), "day") <= F.lit(watermark))
+    # the newest event of all days; there is one row per day, so one task holds them
+    reached = F.max("newest_event").over(Window.partitionBy(F.lit(0)))
+    closed = per_day.withColumn("reached", reached).where(window_end(F.col("window_start"), "day") <= F.col("reached"))
     return closed.select(
         "window_start",
         "newest_arrival",

@@ -130,5 +130,5 @@ def stream_ingest_report_lines(spark: SparkSession, tables_dir: str) -> DataFram
     """Streaming ingest of the stored export lines; the incidents it appended."""
     prepare(spark)
     out, ck = _run_dirs(spark, "ingest-lines")
-    runner.run_to_end(spark, "ingest_lines", "day", "file", f"{tables_dir.rstrip('/')}/{LINES_TABLE}", out, ck)
+    runner.run_to_end(spark, "ingest_lines", "day", "file", f"{tables_dir.rstrip('/')}/{LINES_TABLE}", out, ck, last=True)
     return read_incidents(spark, out)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tardy.operators import ingest as ing
 from tardy.operators.sequence import dense_sequence, prior_max
+from tardy.plans.feeds import report_payloads
 from tardy.plans.lines import LINE_KEYS, check_lines, lines_path
 from tardy.session import prepare
 from tardy.sources import feeds
@@ -39,12 +40,7 @@ def replay_exports(spark: SparkSession, tables_dir: str, speed: float = 1.0) ->
     def due(ms):
         return F.floor((ms - F.lit(ends["first"])) / F.lit(speed)).cast("bigint")
 
-    fields = {
-        "occurred_on": F.col("time_text"), "boro": F.col("boro"), "reason": F.col("reason"),
-        "vendor": F.col("vendor"), "delay_min": F.col("delay_min"),
-    }
-    payloads = F.array(*[F.struct(F.lit(t).alias("topic"), feeds.payload(t, fields).alias("value")) for t in feeds.TOPICS])
-    messages = timed.select("seq", due(reached).alias("send_ms"), F.inline(payloads)).select("topic", "seq", "send_ms", "value")
+    messages = timed.select("seq", due(reached).alias("send_ms"), F.inline(report_payloads())).select("topic", "seq", "send_ms", "value")
     markers = spark.createDataFrame(
         [(t, last + 1, feeds.end_marker_payload(t)) for t in feeds.TOPICS], "topic string, seq bigint, value string"
     ).select("topic", "seq", F.coalesce(due(F.lit(ends["last"])), F.lit(0)).alias("send_ms"), "value")

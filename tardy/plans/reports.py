@@ -12,14 +12,18 @@ from tardy.session import materialize, shared_dir
 from tardy.sources.sinks import write_report
 
 
-def all_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``query, grain, window_start, line, newest_arrival`` of all seven reports.
+def report_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sums behind all seven reports, per window, slot and name.
 
     The export is read and cleaned once; days' sums give weeks and months.
     """
     rows = load_incidents(spark, tables_dir, with_arrival=True)
-    daily = daily_partials(rows, F.array(*entries().values()))
-    return report_lines(merged(in_windows(daily), *WINDOW))
+    return merged(in_windows(daily_partials(rows, F.array(*entries().values()))), *WINDOW)
+
+
+def all_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``query, grain, window_start, line, newest_arrival`` of all seven reports."""
+    return report_lines(report_sums(spark, tables_dir))
 
 
 def write_reports(lines: DataFrame, out_dir: str) -> None:

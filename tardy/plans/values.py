@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardy.functions.time import AM_SLOT, PM_SLOT
+from tardy.operators.partials import valued_names
 from tardy.plans.logs import RESULT_PATH, parse_result_logs
-from tardy.session import shared_dir
+from tardy.plans.reports import report_sums
+from tardy.session import materialize, shared_dir
 
 NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
 
@@ -70,3 +72,31 @@ def load_result_values(spark: SparkSession, tables_dir: str, quarantine_dir: str
     unfit.write.mode("overwrite").parquet(quarantine_dir or f"{shared_dir(spark)}/quarantine/result_lines")
     each = lines.select("run", "line_no", "stack", "query", "grain", "day", F.posexplode("values").alias("at", "v"))
     return each.select("run", "line_no", (F.col("at") + 1).alias("pos"), "stack", "query", "grain", "day", "v.slot", "v.name", "v.value")
+
+
+def verify_old_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each value of earlier runs' files beside the one that the export gives today.
+
+    A row per file, day, slot and name that the file or today's report holds:
+    ``old_value`` is null if the file lacks it, ``new_value`` is today's figure
+    even where it is too low for the report, ``same`` whether both are equal. Of a
+    repeated day a file's last line with values counts, of a repeated name the
+    first value.
+    """
+    keys, place = ["query", "grain", "day", "slot", "name"], ["run", "day", "slot", "name"]
+    lines = result_lines(spark, tables_dir).where("size(values) > 0")
+    last = lines.groupBy("run", "stack", "query", "grain", "day").agg(F.max_by("values", "line_no").alias("values"))
+    old = last.select("run", "stack", "query", "grain", "day", F.posexplode("values").alias("at", "v")).groupBy(
+        "run", "stack", "query", "grain", "day", F.coalesce("v.slot", F.lit("")).alias("slot"), "v.name",
+    ).agg(F.min_by("v.value", "at").alias("old_value"))
+    today = valued_names(report_sums(spark, tables_dir)).select(
+        "query", "grain", F.col("window_start").alias("day"), "slot", "name", F.col("value").alias("new_value"), "listed")
+    today = materialize(today)
+    files = last.select("run", "stack", "query", "grain").distinct().join(today.select("query", "grain").distinct(), ["query", "grain"])
+    held = old.join(files.select("run"), "run", "left_semi").join(today.drop("listed"), keys, "left")
+    added = files.join(today.where("listed"), ["query", "grain"]).join(old.select(*place), place, "left_anti")
+    both = held.unionByName(added.drop("listed").withColumn("old_value", F.lit(None).cast("double")))
+    return both.select(
+        "run", "stack", "query", "grain", "day", F.nullif("slot", F.lit("")).alias("slot"), "name", "old_value", "new_value",
+        F.coalesce(F.col("old_value") == F.col("new_value"), F.lit(False)).alias("same"),
+    )

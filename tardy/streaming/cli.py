@@ -28,6 +28,7 @@ def main(argv: list[str] | None = None) -> int:
                     help="option of the source, such as startingOffsets=latest or maxOffsetsPerTrigger=100000")
     ap.add_argument("--since", default=None, help="start position: leave out messages published before this UTC time")
     ap.add_argument("--limit", type=int, default=None, help="messages (from a folder: files) taken at a time")
+    ap.add_argument("--last", action="store_true", help="no more exports will come: end the feeds of ingest_lines")
     ap.add_argument("--out", required=True, help="result folder")
     ap.add_argument("--checkpoint", required=True, help="checkpoint folder (shared storage)")
     ap.add_argument("--trigger", default="availableNow")
@@ -39,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
         opts["pathGlobFilter"] = args.glob
     if args.trigger == "availableNow":
         counts = runner.run_to_end(spark, args.query, args.grain, args.connector, args.source,
-                                   args.out, args.checkpoint, opts, args.since, args.limit)
+                                   args.out, args.checkpoint, opts, args.since, args.limit, args.last)
         print(json.dumps(counts))
     else:
         q = runner.start(spark, args.query, args.grain, args.connector, args.source,

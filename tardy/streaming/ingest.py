@@ -6,7 +6,8 @@ rejected lines (with file, line number and failed check) to ``quarantine``,
 and the three topic payloads of accepted rows to ``feeds/topic=<topic>``.
 Each output of batch ``N`` goes to its own ``batch_id=N`` folder, replaced
 whole if the batch is retried, so together with the checkpoint every line is
-ingested exactly once across stops and restarts. When the input is finished,
+ingested exactly once across stops and restarts. A batch's feed files hold their
+messages in order of file and line. When no more exports will come,
 ``close_feeds`` appends one end marker per topic.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardy.operators import ingest as ing
+from tardy.plans.feeds import report_payloads
 from tardy.plans.lines import LINE_KEYS, check_lines
 from tardy.sources import feeds
 
@@ -38,17 +40,8 @@ class LineIngest:
                 f"{self.out_dir}/incidents/batch_id={batch_id}")
             ing.rejected(checked).select(*LINE_KEYS, "line", "status").write.mode("overwrite").parquet(
                 f"{self.out_dir}/quarantine/batch_id={batch_id}")
-            fields = {
-                "occurred_on": F.col("time_text"), "boro": F.col("boro"), "reason": F.col("reason"),
-                "vendor": F.col("vendor"), "delay_min": F.col("delay_min"),
-            }
-            messages = ok.select(
-                *LINE_KEYS,
-                F.explode(F.array(*[
-                    F.struct(F.lit(t).alias("topic"), feeds.payload(t, fields).alias("value"))
-                    for t in feeds.TOPICS
-                ])).alias("m"),
-            ).select("m.topic", *LINE_KEYS, "m.value")
+            messages = ok.select(*LINE_KEYS, F.inline(report_payloads())).select("topic", *LINE_KEYS, "value")
+            messages = messages.repartitionByRange("topic", *LINE_KEYS).sortWithinPartitions("topic", *LINE_KEYS)
             messages.write.mode("overwrite").partitionBy("topic").parquet(
                 f"{self.out_dir}/feeds/batch_id={batch_id}")
         finally:
@@ -69,5 +62,6 @@ def read_incidents(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_feeds(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All topic messages written so far, ordered within a topic by file, line, marker last."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/feeds").select("topic", *LINE_KEYS, "value")
+    """All topic messages written so far, in order of topic, file and line, each topic's marker last."""
+    messages = spark.read.parquet(f"{out_dir.rstrip('/')}/feeds").select("topic", *LINE_KEYS, "value")
+    return messages.orderBy("topic", F.col("file_name").asc_nulls_last(), "line_no")

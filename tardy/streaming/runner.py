@@ -65,16 +65,17 @@ def start(spark: SparkSession, query: str, grain: str, connector: str, source: s
 
 def run_to_end(spark: SparkSession, query: str, grain: str, connector: str, source: str,
                out_dir: str, checkpoint_dir: str, source_options: dict[str, str] | None = None,
-               since: str | None = None, limit: int | None = None) -> list[dict]:
+               since: str | None = None, limit: int | None = None, last: bool = False) -> list[dict]:
     """Process everything available now, wait for the end, and return the message counts.
 
-    The counts cover all runs on ``out_dir`` (see ``message_counts``). For
-    ``ingest_lines`` there are none, and the end markers are written once the
-    input is done.
+    The counts cover all runs on ``out_dir`` (see ``message_counts``);
+    ``ingest_lines`` has none. With ``last``, no more exports will come, and it
+    ends its feeds with their markers.
     """
     start(spark, query, grain, connector, source, out_dir, checkpoint_dir, "availableNow", source_options, since, limit).awaitTermination()
     if query == "ingest_lines":
-        close_feeds(spark, out_dir)
+        if last:
+            close_feeds(spark, out_dir)
         return []
     return message_counts(spark, jobs.store_of(out_dir))
 

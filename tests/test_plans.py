@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -25,9 +26,9 @@ def plan_text(df) -> str:
 def test_no_python_and_no_global_window(spark, data_dir, job):
     plan = plan_text(job(spark, os.path.join(data_dir, "sf0.001")))
     assert "PythonUDF" not in plan and "EvalPython" not in plan and "ArrowEvalPython" not in plan
-    for line in plan.splitlines():
-        if "Window [" in line or line.strip().startswith("Window"):
-            assert "partition" in line.lower() or "[" in line
+    for first in re.findall(r"windowspecdefinition\(([^,]*)", plan):
+        # a window without partition columns starts with its order; only the small table of chunks may have one
+        assert " ASC" not in first and " DESC" not in first or "_chunk" in first
 
 
 def test_borough_scan_reads_only_used_columns(spark, data_dir):

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tardy.functions.time import AM_SLOT, PM_SLOT
 from tardy.plans.reports import all_report_lines
-from tardy.plans.values import load_result_values, payload_values
+from tardy.plans.values import load_result_values, payload_values, verify_old_results
 
 # Payloads made up for the test, with the values they hold.
 CASES = [
@@ -50,3 +51,25 @@ def test_every_line_gives_values_or_is_quarantined(spark, data_dir, scratch_dir)
     assert values.select("run", "line_no").distinct().count() + spark.read.parquet(scratch_dir).count() == dated
     assert values.where("value is null or name is null").count() == 0
     assert values.groupBy("run", "line_no").agg((F.max("pos") - F.count("*")).alias("gap")).where("gap <> 0").count() == 0
+
+
+def test_old_results_beside_new_ones(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    found = {(r.run, r.day, r.slot, r["name"]): r for r in verify_old_results(spark, tables).collect()}
+    lines = defaultdict(lambda: defaultdict(dict))
+    for r in load_result_values(spark, tables).orderBy("run", "line_no", "pos").collect():
+        lines[r.run, r.query, r.grain][r.day].setdefault(r.line_no, {}).setdefault((r.slot, r["name"]), r.value)
+    listed = defaultdict(set)
+    for line in all_report_lines(spark, tables).select("query", "grain", "window_start", payload_values(
+            F.col("query"), F.regexp_extract("line", "(?s)^[^;]*; (.*)$", 1)).alias("v")).collect():
+        listed[line.query, line.grain].update((line.window_start, x.slot, x["name"]) for x in line.v)
+    expected = set()
+    for (run, query, grain), days in lines.items():
+        if listed[query, grain]:
+            expected |= {(run, *key) for key in listed[query, grain]}
+            for day, own in days.items():
+                for (slot, name), value in own[max(own)].items():
+                    expected.add((run, day, slot, name))
+                    assert found[run, day, slot, name].old_value == value
+    assert set(found) == expected
+    assert any(r.old_value is None for r in found.values()) and all(r.same == (r.old_value == r.new_value) for r in found.values())
