@@ -18,10 +18,14 @@ from tardy.session import materialize, read_table
 #: Words with vectors of their own: the most frequent ones. All others share one vector.
 VOCABULARY = 512
 DIMENSIONS = 32
-#: Tokens, drawn evenly from the whole training text, that the vectors are fitted on.
-EXAMPLES = 300_000
-#: Noise words drawn for each token in training.
-NOISE = 10
+#: Noise words from which each token is told apart in training.
+NOISE = 64
+#: Tokens, drawn evenly from all texts, on which training begins.
+FIRST_TOKENS = 300_000
+#: Times that it then goes through all texts.
+ROUNDS = 1
+#: Groups in which the tasks' models are added up.
+MODEL_GROUPS = 16
 
 #: Ends each text. It holds a space, so no word equals it.
 END = b"end of text"
@@ -74,46 +78,107 @@ def contexts(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.where(place > 0, near, 0), np.where(place > 1, far, 0)
 
 
-def fit(examples: np.ndarray, keys: np.ndarray, counts: np.ndarray, epochs: int = 4, seed: int = 1) -> LogBilinear:
-    """Noise-contrastive estimation on rows (word, one before, two before).
+def unfitted(counts: np.ndarray, seed: int = 1) -> list[np.ndarray]:
+    """The tables (near, far, outputs, bias) before training: nearly the unigram model, by the log frequencies."""
+    rng, share = np.random.default_rng(seed), (counts + 0.5) / (counts + 0.5).sum()
+    vectors = [rng.normal(0, 0.05, (len(counts), DIMENSIONS)).astype(np.float32) for _ in range(3)]
+    return [*vectors, np.log(share).astype(np.float32)[:, None]]
+
+
+class Learner:
+    """Noise-contrastive estimation of a model's vectors and biases.
 
     Each token is told apart from ``NOISE`` words drawn by their frequency, the
-    score counting as a normalised log-probability. The biases start at the log
-    frequencies, so an unfitted model is the unigram model.
+    score counting as a normalised log-probability. The tokens of a step share
+    the noise words, so a step is a few matrix products.
     """
-    rng, share = np.random.default_rng(seed), (counts + 0.5) / (counts + 0.5).sum()
-    near, far, outputs = (rng.normal(0, 0.05, (len(counts), DIMENSIONS)).astype(np.float32) for _ in range(3))
-    bias, log_noise = np.log(share).astype(np.float32), np.log(NOISE * share).astype(np.float32)
-    squares = [np.full(x.shape, 1e-6, np.float32) for x in (near, far, outputs, bias)]
-
-    def step(table, square, rows, gradient) -> None:
-        total = np.zeros_like(table)
-        np.add.at(total, rows, gradient)
-        square += total * total
-        table += 0.05 * total / np.sqrt(square)
-
-    for _ in range(epochs):
-        for batch in np.array_split(rng.permutation(examples), len(examples) // 1000 + 1):
-            noise = rng.choice(len(share), (len(batch), NOISE), p=share)
-            words = np.column_stack([batch[:, 0], noise])
+
+    def __init__(self, tables: list[np.ndarray], counts: np.ndarray, squares: list[np.ndarray] | None = None) -> None:
+        self.tables = [x.copy() for x in tables]
+        self.squares = [x.copy() for x in squares] if squares else [np.full(x.shape, 1e-6, np.float32) for x in tables]
+        self.share = (counts + 0.5) / (counts + 0.5).sum()
+        self.log_noise = np.log(NOISE * self.share).astype(np.float32)
+
+    def _step(self, table: int, *parts: tuple[np.ndarray, np.ndarray]) -> None:
+        total = np.zeros_like(self.tables[table])
+        for rows, gradient in parts:
+            order = np.argsort(rows, kind="stable")
+            begins = np.flatnonzero(np.diff(rows[order], prepend=-1))
+            total[rows[order[begins]]] += np.add.reduceat(gradient[order], begins)
+        self.squares[table] += total * total
+        self.tables[table] += 0.05 * total / np.sqrt(self.squares[table])
+
+    def learn(self, examples: np.ndarray, rng: np.random.Generator, batch_rows: int = 200, together: int = 1) -> None:
+        """One pass over rows (word, one before, two before).
+
+        Equal rows are taken together, ``together`` at most, and weigh as many.
+        """
+        near, far, outputs, bias = self.tables
+        rows, times = np.unique(examples @ len(self.share) ** np.arange(3), return_counts=True)
+        portions = -(-times // together)
+        rows, weights = np.repeat(rows, portions), np.repeat((times / portions).astype(np.float32), portions)
+        order = rng.permutation(len(rows))
+        for part in np.array_split(order, len(order) // batch_rows + 1) if len(order) else ():
+            batch = rows[part, None] // len(self.share) ** np.arange(3) % len(self.share)
+            word, noise, weight = batch[:, 0], rng.choice(len(self.share), NOISE, p=self.share), weights[part, None]
             context = near[batch[:, 1]] + far[batch[:, 2]]
-            energy = np.einsum("ij,ikj->ik", context, outputs[words]) + bias[words]
-            error = -1 / (1 + np.exp(np.clip(log_noise[words] - energy, -30, 30)))
-            error[:, 0] += 1
-            back = np.einsum("ik,ikj->ij", error, outputs[words])
-            step(outputs, squares[2], words.ravel(), (error[:, :, None] * context[:, None]).reshape(-1, DIMENSIONS))
-            step(bias, squares[3], words.ravel(), error.ravel())
-            step(near, squares[0], batch[:, 1], back)
-            step(far, squares[1], batch[:, 2], back)
-    return LogBilinear(keys, near, far, outputs, bias)
+            own = np.einsum("ij,ij->i", context, outputs[word]) + bias[word, 0] - self.log_noise[word]
+            other = context @ outputs[noise].T + bias[noise, 0] - self.log_noise[noise]
+            right = weight / (1 + np.exp(np.clip(own, -30, 30)))[:, None]
+            wrong = -weight / (1 + np.exp(np.clip(-other, -30, 30)))
+            back = right * outputs[word] + wrong @ outputs[noise]
+            self._step(2, (word, right * context), (noise, wrong.T @ context))
+            self._step(3, (word, right), (noise, wrong.sum(axis=0)[:, None]))
+            self._step(0, (batch[:, 1], back))
+            self._step(1, (batch[:, 2], back))
+
+
+def fit(texts: DataFrame, start: Learner, counts: np.ndarray, classes_of: LogBilinear, rounds: int = ROUNDS) -> list[np.ndarray]:
+    """Go on learning from every token of the column ``body``, and return the tables.
+
+    In each round every task learns from all its texts, starting at common
+    tables; the next common ones are the mean of theirs, weighted by tokens.
+    Tasks' tables are added up in a fixed number of groups, so the driver gets
+    the same amount whatever the number of tasks.
+    """
+    schema = "tokens long, tables binary"
+    tables, ends = start.tables, np.cumsum([x.size for x in start.tables])[:-1]
+
+    def add_up(batches):
+        tokens, total = 0, 0.0
+        for rows in batches:
+            for n, own in zip(rows["tokens"], rows["tables"], strict=True):
+                tokens, total = tokens + n, total + n * np.frombuffer(own, np.float32).astype(float)
+        if tokens:
+            yield pd.DataFrame({"tokens": [tokens], "tables": [(total / tokens).astype(np.float32).tobytes()]})
+
+    for _ in range(rounds):
+        common = texts.sparkSession.sparkContext.broadcast((tables, start.squares, tuple(vars(classes_of).values())))
+
+        def learn(batches, common=common):
+            tables, squares, model = common.value
+            learner, model, tokens = Learner(tables, counts, squares), LogBilinear(*model), 0
+            for rows in batches:
+                bodies = rows["body"].tolist()
+                for part in slices(bodies):
+                    hashes, lengths = tokens_of(bodies[part])
+                    words = model.classes(hashes)
+                    rng = np.random.default_rng([len(hashes), int(hashes.sum(dtype=np.uint64))])
+                    learner.learn(np.column_stack([words, *contexts(words, lengths)]), rng, batch_rows=500, together=16)
+                    tokens += len(words)
+            yield pd.DataFrame({"tokens": [tokens], "tables": [np.concatenate([x.ravel() for x in learner.tables]).tobytes()]})
+
+        models = texts.select("body").mapInPandas(learn, schema).repartition(MODEL_GROUPS).mapInPandas(add_up, schema)
+        mean = next(add_up([models.toPandas()]))["tables"][0]
+        tables = [x.reshape(t.shape) for x, t in zip(np.split(np.frombuffer(mean, np.float32), ends), tables, strict=True)]
+    return tables
 
 
 def score(docs: DataFrame, trained: Column) -> DataFrame:
     """Log10 probabilities of all texts, under unigrams and under a log-bilinear model.
 
     ``trained`` says which documents the models learn from. Every word of those
-    is counted; the vectors are fitted on ``EXAMPLES`` tokens drawn evenly from
-    all of them. A word outside the vocabulary has the probability of that
+    is counted, and the vectors learn from all their tokens. A word outside the vocabulary has the probability of that
     class times its smoothed share of it, so the probabilities of all known
     words and one unknown word sum to 1.
 
@@ -147,11 +212,18 @@ def score(docs: DataFrame, trained: Column) -> DataFrame:
                 words = empty.classes(hashes)
                 near, far = contexts(words, lengths)
                 rng = np.random.default_rng([len(hashes), int(hashes.sum(dtype=np.uint64))])
-                drawn = rng.random(len(words)) < EXAMPLES / n
+                drawn = rng.random(len(words)) < FIRST_TOKENS / n
                 yield pd.DataFrame({"word": words[drawn], "near": near[drawn], "far": far[drawn]})
 
-    examples = chunked.where("trained").select("body").mapInPandas(draw, "word int, near int, far int").toPandas() if n else None
-    model = docs.sparkSession.sparkContext.broadcast(tuple(vars(fit(examples.to_numpy(np.int64), keys, counts) if n else empty).values()))
+    fitted = empty
+    if n:
+        texts, start = chunked.where("trained"), Learner(unfitted(counts), counts)
+        first = texts.select("body").mapInPandas(draw, "word int, near int, far int").toPandas().to_numpy(np.int64)
+        for epoch in range(4):
+            start.learn(first, np.random.default_rng(epoch))
+        near, far, outputs, bias = fit(texts, start, counts, empty)
+        fitted = LogBilinear(keys, near, far, outputs, bias[:, 0])
+    model = docs.sparkSession.sparkContext.broadcast(tuple(vars(fitted).values()))
 
     def judge(rows: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
         hashes, lengths = tokens_of(rows["body"].tolist())

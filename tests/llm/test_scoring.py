@@ -4,7 +4,7 @@ from math import isclose, log10
 import numpy as np
 from pyspark.sql import functions as F
 
-from tardy.llm.scoring import LogBilinear, document_scores, fit, score
+from tardy.llm.scoring import Learner, LogBilinear, document_scores, score, unfitted
 
 from .texts import ODD, documents, invented, words
 
@@ -25,8 +25,13 @@ def test_unigram_scores_equal_brute_force(spark):
 
 def test_probabilities_are_normalised():
     rng = np.random.default_rng(2)
-    model = fit(rng.integers(0, 6, (500, 3)), np.arange(1, 5, dtype=np.uint64), np.array([9, 5, 4, 3, 2, 1]), epochs=1)
-    assert isinstance(model, LogBilinear)
+    counts = np.array([9, 5, 4, 3, 2, 1])
+    start = unfitted(counts)
+    learner = Learner(start, counts)
+    learner.learn(rng.integers(0, 6, (500, 3)), rng)
+    near, far, outputs, bias = learner.tables
+    assert not np.array_equal(near, start[0])
+    model = LogBilinear(np.arange(1, 5, dtype=np.uint64), near, far, outputs, bias[:, 0])
     for before in ([], [3], [1, 5]):
         total = sum(np.exp(model.log_probabilities(np.array([*before, w]), np.array([len(before) + 1]))[-1]) for w in range(6))
         assert isclose(total, 1, rel_tol=1e-4)
@@ -35,7 +40,21 @@ def test_probabilities_are_normalised():
 def test_model_beats_unigrams_on_held_out_documents(spark, data_dir):
     rows = document_scores(spark, f"{data_dir}/sf0.01").where("held_out")
     base, own = rows.agg(F.sum("base_score") / F.sum("n_tokens"), F.sum("score") / F.sum("n_tokens")).first()
-    assert own > base + 0.05
+    assert own > base + 0.12
+
+
+def test_equal_tokens_may_be_taken_together():
+    rng, counts = np.random.default_rng(3), np.array([60, 30, 10])
+    words = rng.choice(3, 3000, p=[0.6, 0.3, 0.1])
+    examples = np.column_stack([words[2:], words[1:-1], words[:-2]])
+    one, many = Learner(unfitted(counts), counts), Learner(unfitted(counts), counts)
+    one.learn(examples, np.random.default_rng(1))
+    many.learn(examples, np.random.default_rng(1), together=16)
+    for learner in (one, many):
+        near, far, outputs, bias = learner.tables
+        model = LogBilinear(np.array([1], np.uint64), near, far, outputs, bias[:, 0])
+        share = np.exp([model.log_probabilities(np.array([w]), np.array([1]))[0] for w in range(3)])
+        assert np.allclose(share, counts / 100, atol=0.1)
 
 
 def test_nothing_to_learn_from(spark):
