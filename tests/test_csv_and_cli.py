@@ -39,5 +39,6 @@ def test_cli_runs_a_live_query(data_dir, scratch_dir):
     done = subprocess.run(cmd, env=env, capture_output=True, text=True, timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
     counts = json.loads(done.stdout.strip().splitlines()[-1])
-    assert counts["input_rows"] > 0 and counts["batches"] >= 1
-    assert any(p.endswith(".parquet") for p in os.listdir(out))
+    assert [(c["query"], c["grain"]) for c in counts] == [("query1", "week")]
+    assert counts[0]["messages"] > counts[0]["rejected"] > 0 == counts[0]["late"]
+    assert any(p.endswith(".parquet") for p in os.listdir(os.path.join(out, "batch_id=0")))
