@@ -4,9 +4,8 @@ A running value along an order (the newest event time seen so far in a feed,
 or a dense sequence number) needs, naively, a window over the whole sequence,
 which puts a whole topic in one task. Here the order key is cut into chunks
 of about ``rows_per_chunk`` rows: each chunk is scanned on its own, a small
-table of per-chunk totals is scanned once, and the two are combined. Only the
-per-chunk table (one row per chunk) crosses to a single partition, and it is
-broadcast back only when its size is within a checked bound.
+table of per-chunk totals is scanned once, and the two are joined. Only the
+per-chunk table (one row per chunk) crosses to a single partition.
 """
 
 from __future__ import annotations
