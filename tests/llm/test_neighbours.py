@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tardy.llm import neighbours
-from tardy.llm.neighbours import embedding_neighbours, nearest
+from tardy.llm.neighbours import build_index, embedding_neighbours, nearest, search_index
 
 
 def vectors(spark, rows):
@@ -58,3 +58,24 @@ def test_few_and_no_vectors(spark):
     assert nearest(vectors(spark, []), F.lit(True)).collect() == []
     assert nearest(vectors(spark, [(0, [1.0])]), F.lit(True)).collect() == []
     assert [r.vec_id for r in nearest(vectors(spark, [(0, [1.0]), (3, [-2.0])]), F.col("vec_id") == 0).collect()] == [3]
+
+
+def test_a_frequent_vector_hides_no_neighbours(spark):
+    """Half of all rows share one vector that is near to every query, but less so than its 20 best."""
+    rng = np.random.default_rng(8)
+    hot = np.eye(16)[0]
+    table = np.array([hot if i % 2 else hot + rng.normal(size=16) for i in range(4000)])
+    rows = list(enumerate((table / np.linalg.norm(table, axis=1)[:, None]).astype(np.float32).tolist()))
+    best = exact(rows, 20)
+    found = {(r.query_id, r.vec_id) for r in nearest(vectors(spark, rows), F.col("vec_id") % 20 == 0).collect()}
+    assert sum((q, i) in found for q, own in best.items() for _, i in own) >= 0.9 * 20 * len(best)
+
+
+def test_one_index_serves_other_queries(spark):
+    rng = np.random.default_rng(9)
+    rows = list(enumerate(rng.normal(size=(300, 8)).astype(np.float32).tolist()))
+    index = build_index(vectors(spark, rows))
+    for some in (rows[:40], rows[200:]):
+        got = {(r.query_id, r["rank"]): r.vec_id for r in search_index(index, vectors(spark, some), k=3).collect()}
+        assert got == {(q, n): i for q, own in exact(rows, 3).items() if q in dict(some) for n, (_, i) in enumerate(own, 1)} | {x: i for x, i in got.items() if x[0] % 20}
+        assert len(got) == 3 * len(some)
