@@ -19,7 +19,7 @@ POSTED = 64
 #: Nearest pivots whose inverted files a query reads.
 READ = 32
 #: Share of the distinct vectors, those with the most similar orders, that is reranked; and how many at least, per neighbour sought.
-RERANKED, LEAST = 0.1, 40
+RERANKED, LEAST = 0.2, 40
 #: Indexed vectors, and queries, in one task.
 BLOCK, QUERIES = 8192, 8192
 
@@ -106,20 +106,24 @@ def _search(block: pd.Series, asking: pd.DataFrame, pivots: np.ndarray, k: int)
     wanted = np.stack(asking["vector"])
     orders = _orders(np.column_stack([wanted, np.zeros(len(wanted))]), pivots, READ)
     most = max(LEAST * k, int(RERANKED * len(own)) + 1)
+    levels = np.arange(POSTED, 0, -1, np.int16)
     askers, found, scores = [], [], []
     for query, vector, order in zip(asking["vec_id"], wanted, orders, strict=True):
         # the lower standing, over shared pivots: half of what the footrule distance falls short of its maximum
-        files = [slice(ends[p], ends[p + 1]) for p in order]
-        shared = np.concatenate([np.minimum(standing[f], POSTED - i) for i, f in enumerate(files)])
+        starts, stops = ends[order], ends[order + 1]
+        files = list(map(slice, starts.tolist(), stops.tolist()))
+        shared = np.minimum(np.concatenate([standing[f] for f in files]), np.repeat(levels[: len(files)], stops - starts))
         alike = np.bincount(np.concatenate([posted[f] for f in files]), shared, len(own)).astype(np.int16)
         near = np.sort(np.argsort(-alike, kind="stable")[:most])
         exact = np.einsum("ij,j->i", own[near], vector)
-        # every vector before another has a row before it, unless that is the query's own
-        best = np.argsort(-exact, kind="stable")[: k + np.count_nonzero(ids == query)]
-        rows = [holders[bounds[v] : bounds[v + 1]] for v in near[best]]
-        rows = [own_rows[ids[own_rows] != query][:k] for own_rows in rows]
-        score = np.repeat(exact[best], [len(x) for x in rows])
-        rows = ids[np.concatenate(rows)]
+        # every vector before another has a row before it, unless that is one of the query's own
+        enough = k + np.count_nonzero(ids == query)
+        best = np.argsort(-exact, kind="stable")[:enough]
+        begin = bounds[near[best]]
+        taken = np.minimum(bounds[near[best] + 1] - begin, enough)
+        rows = ids[holders[np.repeat(begin - np.cumsum(taken) + taken, taken) + np.arange(taken.sum())]]
+        score, others = np.repeat(exact[best], taken), rows != query
+        rows, score = rows[others], score[others]
         first = np.lexsort((rows, -score))[:k]
         askers += [query] * len(first)
         found.append(rows[first])
