@@ -2,7 +2,9 @@
 
 Documents are dealt into chunks of a few megabytes. Each chunk sends its
 distinct 64-bit keys, packed in sorted blocks, to the tasks that add them up by
-key range; the totals return to the chunk in the same order. A key travels once
+key range; the totals return to the chunk in the same order. With very many
+chunks, groups of them first merge their keys within wide ranges, so that blocks
+stay large: their number grows with the corpus, not with its square. A key travels once
 per chunk however often it occurs, so no frequent key burdens one task, and no
 task holds more than a chunk or a key range.
 """
@@ -10,6 +12,7 @@ task holds more than a chunk or a key range.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -17,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 4 << 20
+#: Blocks that a chunk sends at most; more chunks than this add up their keys in two steps.
+FANOUT = 512
 
 
 def chunk_count(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> int:
@@ -47,6 +52,34 @@ def unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
     return wide.view(kind).ravel()
 
 
+BLOCKS = "part int, chunk int, keys binary, weights binary"
+
+
+def _summed(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order, and the sum of each one's weights."""
+    keys, where = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(where, weights, len(keys)).astype(np.int64)
+
+
+def _blocks(chunk: int, keys: np.ndarray, weights: np.ndarray, low: int, high: int, ranges: int) -> pd.DataFrame:
+    """Cut sorted keys from ``low`` to ``high`` into blocks by ranges of equal width."""
+    edges = np.array([low + k * (high - low) // ranges for k in range(1, ranges)], np.uint64)
+    cuts = [0, *np.searchsorted(keys, edges), len(keys)]
+    blocks = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+    return pd.DataFrame(
+        {
+            "part": [k for k, _, _ in blocks],
+            "chunk": chunk,
+            "keys": [pack(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in blocks],
+            "weights": [pack(weights[a:b]) for _, a, b in blocks],
+        }
+    )
+
+
+def _keys(rows: pd.DataFrame) -> list[np.ndarray]:
+    return [np.cumsum(unpack(x, np.uint64), dtype=np.uint64) for x in rows["keys"]]
+
+
 def totals(chunked: DataFrame, chunks: int, keys_of: Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray]], top: int = 0) -> DataFrame:
     """Add up each key's weight over all chunks.
 
@@ -57,25 +90,13 @@ def totals(chunked: DataFrame, chunks: int, keys_of: Callable[[pd.DataFrame], tu
     the number of keys of positive weight and the sum of weights, and ``top``,
     the ``top`` keys of most weight.
     """
-    edges = np.array([k * 2**64 // chunks for k in range(1, chunks)], np.uint64)
+    wide = chunks if chunks <= FANOUT else max(FANOUT, isqrt(chunks) + 1)
 
     def spread(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, weights = keys_of(rows)
-        keys, where = np.unique(keys, return_inverse=True)
-        weights = np.bincount(where, weights, len(keys)).astype(np.int64)
-        cuts = [0, *np.searchsorted(keys, edges), len(keys)]
-        blocks = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
-        return pd.DataFrame(
-            {
-                "part": [k for k, _, _ in blocks],
-                "chunk": int(rows["chunk"].iloc[0]),
-                "keys": [pack(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in blocks],
-                "weights": [pack(weights[a:b]) for _, a, b in blocks],
-            }
-        )
+        return _blocks(int(rows["chunk"].iloc[0]), *_summed(*keys_of(rows)), 0, 2**64, wide)
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        blocks = [np.cumsum(unpack(x, np.uint64), dtype=np.uint64) for x in rows["keys"]]
+        blocks = _keys(rows)
         weights = np.concatenate([unpack(x) for x in rows["weights"]])
         keys, where = np.unique(np.concatenate(blocks), return_inverse=True)
         sums = np.bincount(where, weights).astype(np.int64)
@@ -94,12 +115,39 @@ def totals(chunked: DataFrame, chunks: int, keys_of: Callable[[pd.DataFrame], tu
             }
         )
 
-    return (
-        chunked.groupBy("chunk")
-        .applyInPandas(spread, "part int, chunk int, keys binary, weights binary")
-        .groupBy("part")
-        .applyInPandas(add_up, "chunk int, part int, totals binary, n_keys long, weight long, top array<struct<key:long,weight:long>>")
-    )
+    result = "chunk int, part int, totals binary, n_keys long, weight long, top array<struct<key:long,weight:long>>"
+    blocks = chunked.groupBy("chunk").applyInPandas(spread, BLOCKS)
+    if chunks <= FANOUT:
+        return blocks.groupBy("part").applyInPandas(add_up, result)
+
+    groups = -(-chunks // wide)  # of chunks; also the narrow ranges in a wide one
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        part, group = int(rows["part"].iloc[0]), int(rows["group"].iloc[0])
+        keys, weights = _summed(np.concatenate(_keys(rows)), np.concatenate([unpack(x) for x in rows["weights"]]))
+        merged = _blocks(group, keys, weights, part * 2**64 // wide, (part + 1) * 2**64 // wide, groups)
+        return merged.assign(part=merged["part"] + part * groups)
+
+    def give_back(rows: pd.DataFrame, merged: pd.DataFrame) -> pd.DataFrame:
+        blocks, sums = _keys(rows), chunk_totals(merged)
+        keys = np.unique(np.concatenate(blocks))
+        once = np.arange(len(rows)) == 0
+        heavy = [x for some in merged["top"] if some is not None for x in some]
+        return pd.DataFrame(
+            {
+                "chunk": rows["chunk"],
+                "part": rows["part"],
+                "totals": [pack(sums[np.searchsorted(keys, x)]) for x in blocks],
+                "n_keys": once * int(merged["n_keys"].sum()),
+                "weight": once * int(merged["weight"].sum()),
+                "top": [heavy if x and heavy else None for x in once],
+            }
+        )
+
+    grouped = blocks.withColumn("group", F.floor(F.col("chunk") / wide).cast("int"))
+    summed = grouped.groupBy("part", "group").applyInPandas(merge, BLOCKS).groupBy("part").applyInPandas(add_up, result)
+    summed = summed.withColumn("group", F.col("chunk")).withColumn("wide", F.floor(F.col("part") / groups).cast("int"))
+    return grouped.groupBy("part", "group").cogroup(summed.groupBy("wide", "group")).applyInPandas(give_back, result)
 
 
 def chunk_totals(rows: pd.DataFrame) -> np.ndarray:

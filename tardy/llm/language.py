@@ -177,7 +177,7 @@ def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
 
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("binary"))
     columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*columns, predict(lettered).alias("_found")).select(*columns, "_found.lang_pred", "_found.score")
+    return docs.select(F.struct(*columns).alias("row"), predict(lettered).alias("found")).select("row.*", "found.lang_pred", "found.score")
 
 
 def fold(column: str = "doc_id"):

@@ -15,8 +15,8 @@ from tardy.session import read_table
 PERIOD = 1000
 #: Bytes of text in a block.
 BLOCK_BYTES = 64 << 10
-#: Hash bins of a source; each bin is put in order by one task.
-BINS = 512
+#: Hash bins of a source, and one more for every ``BIN_BYTES`` of the largest; each bin is put in order by one task.
+BINS, BIN_BYTES = 512, 256 << 20
 #: Sources that one schedule may hold.
 MOST_SOURCES = 100_000
 
@@ -63,11 +63,11 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
     source's bytes, which lifts small sources; sources that it leaves out get
     its least weight. A null source counts as the source ''.
 
-    Returns the columns of ``docs`` plus ``mix_source``, ``mix_block`` (the
+    Returns the columns of ``docs`` (but for those of the following names) plus ``mix_source``, ``mix_block`` (the
     block's number in its source) and ``mix_step`` (when the block runs; steps
     of used-up sources are left out). Order by ``mix_step`` to read the mix.
     """
-    names = docs.columns
+    names = [c for c in docs.columns if c not in ("mix_source", "mix_block", "mix_step")]
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     keyed = docs.select(
         *(F.col(f"`{c}`").alias(f"_c{i}") for i, c in enumerate(names)),
@@ -78,6 +78,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
     sums = keyed.groupBy("mix_source").agg(F.sum("_bytes")).limit(MOST_SOURCES + 1).collect()
     if len(sums) > MOST_SOURCES:
         raise ValueError(f"more than {MOST_SOURCES} sources; group them first")
+    bins = BINS + max((n for _, n in sums), default=0) // BIN_BYTES
     least = min(weights.values()) if weights else 0
     target = {s: (weights.get(s, least) if weights else n**0.5) for s, n in sums}
     counts, period = shares(target)
@@ -87,7 +88,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
         turns[source] += 1
     plan = docs.sparkSession.createDataFrame(rows, "mix_source string, turn long, turns long, step long")
     per_source = plan.groupBy("mix_source").agg(F.first("turns").alias("turns"))
-    placed = number_rows(keyed.withColumn("_bin", F.pmod("_hash", F.lit(BINS))), "mix_source", "_bin", [F.col("_hash"), F.col("_c0")], "_bytes")
+    placed = number_rows(keyed.withColumn("_bin", F.pmod("_hash", F.lit(bins))), "mix_source", "_bin", [F.col("_hash"), F.col("_c0")], "_bytes")
     blocks = placed.withColumn("mix_block", F.floor(F.col("offset") / block_bytes)).join(F.broadcast(per_source), "mix_source")
     blocks = blocks.withColumn("turn", F.col("mix_block") % F.col("turns")).join(F.broadcast(plan.drop("turns")), ["mix_source", "turn"])
     step = F.floor(F.col("mix_block") / F.col("turns")) * period + F.col("step")

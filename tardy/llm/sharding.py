@@ -93,9 +93,10 @@ def with_position(docs: DataFrame) -> DataFrame:
     if not names:
         return rows.withColumn("position", F.monotonically_increasing_id())
     ordered = sorted(names, key=lambda name: [int(x) if x.isdecimal() else x for x in re.split(r"(\d+)", name)])
-    ranks = docs.sparkSession.createDataFrame([(name, i << 33) for i, name in enumerate(ordered)], "_file string, _begin long")
-    placed = rows.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    return placed.join(F.broadcast(ranks), "_file").withColumn("position", F.col("_begin") + F.col("_row")).drop("_file", "_begin", "_row")
+    ranks = docs.sparkSession.createDataFrame([(name, i << 33) for i, name in enumerate(ordered)], "file string, begin long")
+    whole = F.struct(*[f"`{c}`" for c in rows.columns]).alias("row")
+    placed = rows.select(whole, F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("index"))
+    return placed.join(F.broadcast(ranks), "file").select("row.*", (F.col("begin") + F.col("index")).alias("position"))
 
 
 def balanced_map(docs: DataFrame, shards: int = SHARDS, slots: int = SLOTS, slot_map: Mapping[int, int] | None = None) -> dict[int, int]:

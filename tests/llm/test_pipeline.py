@@ -49,3 +49,15 @@ def test_shards_keep_the_order_of_the_mix(spark, tmp_path):
     sharded = spark.read.parquet(str(tmp_path / "sharded"))
     assert sharded.columns == ["doc_id", "text", "position", "virtual_slot", "shard"]
     assert [r.doc_id for r in sharded.orderBy("position").collect()] == list(range(300))
+
+
+def test_columns_named_like_those_of_the_stages_pass_unchanged(spark, data_dir, tmp_path):
+    names = ["mix_source", "mix_block", "mix_step", "_found", "_row", "_file", "row", "found", "others", "index", "lang_pred", "score"]
+    texts = [f"{i} " + " ".join(f"w{i}x{k}" for k in range(20)) for i in range(12)]
+    docs = documents(spark, texts, lang=["en", "de"] * 6, source=["s", None] * 6, **{n: [f"{n} {i}" for i in range(12)] for n in names})
+    for name, stage in corpus_pipeline.STAGES:
+        stage(spark, docs, f"{data_dir}/sf0.001").write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+    rows = docs.collect()
+    assert sorted(r.doc_id for r in rows) == list(range(12))
+    assert all(r[n] == f"{n} {r.doc_id}" for r in rows for n in names)
