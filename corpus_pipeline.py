@@ -11,6 +11,7 @@ import re
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tardy.llm.contamination import contamination
 from tardy.llm.language import UNDETERMINED, identify, train_language_model
@@ -20,6 +21,16 @@ from tardy.llm.sharding import assign, balanced_map, with_position
 from tardy.session import read_table, shared_dir
 
 
+def packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a stage uses, and all others in one, so that those it adds can't clash with them."""
+    return docs.select(*used, F.struct(F.lit(0), *[f"`{c}`" for c in docs.columns if c not in used]).alias("others"))
+
+
+def unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns as they were before ``packed``."""
+    return docs.select(*[(F.col(c) if c in docs.columns else F.col("others").getField(c)).alias(c) for c in columns])
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: null texts and texts without letters.
 
@@ -28,8 +39,8 @@ def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     trees = train_language_model(docs)
     if not trees.langs:
         return docs.where(docs["text"].rlike(r"\p{L}"))
-    found = identify(docs, trees)
-    return found.where(found["lang_pred"] != UNDETERMINED).select(*[f"`{c}`" for c in docs.columns])
+    found = identify(packed(docs, "text"), trees).where(F.col("lang_pred") != UNDETERMINED)
+    return unpacked(found.select("text", "others"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,9 +57,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Store the documents in an order that mixes the sources at their target weights."""
-    mixed = mix_sources(docs)
+    used = ["doc_id", "source", "text"]
+    mixed = mix_sources(packed(docs, *used))
     ordered = mixed.repartitionByRange("mix_step").sortWithinPartitions("mix_step")
-    return ordered.drop("mix_source", "mix_block", "mix_step")
+    return unpacked(ordered.select(*used, "others"), docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
