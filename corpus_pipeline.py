@@ -28,7 +28,8 @@ def packed(docs: DataFrame, *used: str) -> DataFrame:
 
 def unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
     """The columns as they were before ``packed``."""
-    return docs.select(*[(F.col(c) if c in docs.columns else F.col("others").getField(c)).alias(c) for c in columns])
+    used = set(docs.columns) - {"others"}
+    return docs.select(*[(F.col(c) if c in used else F.col("others").getField(c)).alias(c) for c in columns])
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
