@@ -39,11 +39,12 @@ WIDE = (
 #: Words that announce a number or an address.
 CUES = r"(?i)\b(?:phone|tel|telephone|call|fax|mobile|cell|mail|e-mail|email|contact|card|visa|mastercard|credit)\b"
 
-#: Candidates that the trees are fitted on, and as many for the thresholds.
-SAMPLE = 20_000
-#: Share of the accepted spans without a base form that must be personal data, as estimated where the thresholds are set.
+#: Share of the accepted spans without a base form that must be personal data, as estimated from all candidates.
 PRECISION = 0.9
 
+#: Columns that tell where a candidate stands; those that are alike in all others look alike.
+PLACE = ("doc_id", "text_hash", "start", "end", "found")
+
 SPANS = "array<struct<start:int,end:int,kind:string,text:string>>"
 #: The same with up to 24 characters before the span.
 PLACED = "array<struct<start:int,end:int,kind:string,text:string,before:string>>"
@@ -165,46 +166,53 @@ class Selector:
 
 
 def _assembled(rows: DataFrame) -> DataFrame:
-    keys = {"doc_id", "text_hash", "start", "end", "kind", "found", "label", "half"}
-    return VectorAssembler(inputCols=[c for c in rows.columns if c not in keys], outputCol="features", handleInvalid="keep").transform(rows)
+    return VectorAssembler(inputCols=[c for c in rows.columns if c not in {*PLACE, "kind", "label", "n"}], outputCol="features", handleInvalid="keep").transform(rows)
 
 
 def thresholds(judged: DataFrame, precision: float = PRECISION) -> dict[str, float]:
     """For each kind, the lowest probability from which on candidates without a base form are personal data, at ``precision``.
 
-    ``judged`` has ``kind``, ``label`` and the trees' probability ``p``. The
-    label says that a candidate has a base form, not that others are wrong. If
-    personal data has one with chance c, whatever it looks like, then c is the
-    mean probability of the labelled candidates, and p / c the share of personal
-    data among candidates that look alike. Kinds that never reach the precision
-    are left out.
+    ``judged`` has ``kind``, ``label``, the trees' probability ``p`` and the
+    number ``n`` of such candidates. The label says that a candidate has a base
+    form, not that others are wrong. If personal data has one with chance c,
+    whatever it looks like, then c is the mean probability of the labelled
+    candidates, and p / c the share of personal data among candidates that look
+    alike. Kinds that never reach the precision are left out.
     """
-    c = F.avg(F.when(F.col("label") == 1, F.col("p"))).over(Window.partitionBy("kind"))
-    rest = judged.withColumn("c", c).where("label = 0 and c is not null")
-    rest = rest.withColumn("chance", F.least(F.lit(1.0), F.col("p") / F.col("c")))
-    reached = rest.withColumn("share", F.avg("chance").over(Window.partitionBy("kind").orderBy(F.desc("p"))))
+    alike = judged.groupBy("kind", "p").agg(F.sum(F.col("n") * F.col("label")).alias("labelled"), F.sum(F.col("n") * (1 - F.col("label"))).alias("rest"))
+    kind, down = Window.partitionBy("kind"), Window.partitionBy("kind").orderBy(F.desc("p"))
+    alike = alike.withColumn("c", F.try_divide(F.sum(F.col("p") * F.col("labelled")).over(kind), F.sum("labelled").over(kind)))
+    rest = alike.where("rest > 0 and c is not null").withColumn("chance", F.least(F.lit(1.0), F.col("p") / F.col("c")))
+    reached = rest.withColumn("share", F.sum(F.col("chance") * F.col("rest")).over(down) / F.sum("rest").over(down))
     return {row.kind: row.least for row in reached.where(F.col("share") >= precision).groupBy("kind").agg(F.min("p").alias("least")).collect()}
 
 
-def train_selector(found: DataFrame, sample: int = SAMPLE) -> Selector | None:
-    """Fit trees on at most ``sample`` candidates, drawn by hash, and set each kind's threshold on as many others.
+def train_selector(found: DataFrame) -> Selector | None:
+    """Fit trees on all candidates and set each kind's threshold on all of them.
+
+    Candidates that look alike are one row, weighted by their number, so the
+    rows to learn from grow far slower than the texts. Where candidates are so
+    few that the trees know single ones by heart, those with a base form get
+    higher probabilities than their lookalikes, and less is accepted, not more.
 
     A kind that never reaches ``PRECISION`` accepts nothing. Without candidates
     of both labels there is nothing to learn: None.
     """
-    drawn = found.withColumn("draw", F.xxhash64("doc_id", "start", "kind")).orderBy("draw").limit(2 * sample)
-    drawn = _assembled(drawn.withColumn("half", F.pmod("draw", F.lit(2))).drop("draw")).select("half", "kind", "label", "features").cache()
+    looks = [c for c in found.columns if c not in PLACE]
+    alike = found.groupBy(*looks).agg(F.count("*").cast("double").alias("n"))
+    # the trees go over these rows many times: no more partitions than cores, in an order that repeats
+    alike = alike.coalesce(found.sparkSession.sparkContext.defaultParallelism).sortWithinPartitions(*looks)
+    alike = _assembled(alike).select("kind", "label", "n", "features").cache()
     try:
-        if drawn.where("half = 0").select("label").distinct().count() < 2:
+        if alike.select("label").distinct().count() < 2:
             return None
-        trees = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(drawn.where("half = 0"))
-        judged = trees.transform(drawn.where("half = 1")).select("kind", "label", vector_to_array("probability")[1].alias("p"))
-        return Selector(trees, thresholds(judged))
+        trees = GBTClassifier(maxIter=10, maxDepth=4, seed=1, weightCol="n").fit(alike)
+        return Selector(trees, thresholds(trees.transform(alike).select("kind", "label", "n", vector_to_array("probability")[1].alias("p"))))
     finally:
-        drawn.unpersist()
+        alike.unpersist()
 
 
-def find_personal_data(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def find_personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data: ``doc_id, base, added``, one row per input row.
 
     ``base`` holds email addresses, IPv4 addresses, payment cards and phone
@@ -218,7 +226,7 @@ def find_personal_data(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = candidates(texts)
-    selector = train_selector(found, sample)
+    selector = train_selector(found)
     rows = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), base_spans(F.col("text")).alias("base"))
     if selector is None or not selector.thresholds:
         return rows.select("doc_id", "base", F.array().cast(SPANS).alias("added"))

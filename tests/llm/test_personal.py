@@ -3,7 +3,7 @@
 import random
 import re
 
-from tardy.llm.personal import find_personal_data, personal_data
+from tardy.llm.personal import candidates, find_personal_data, personal_data, train_selector
 
 from .texts import ODD, documents
 
@@ -91,6 +91,15 @@ def test_other_spellings_are_found_at_the_stated_precision(spark):
     assert right >= 0.8 * sum(map(len, wanted.values()))
 
 
+def test_few_addresses_among_very_many_numbers_are_learned_from(spark):
+    addresses = [f"write to ann.{i}@mail{i}.example today" for i in range(10, 22)]
+    addresses += [f"write to ann.{i} (at) mail{i} (dot) example today" for i in range(30, 36)]
+    numbers = candidates(documents(spark, [f"order {i}" for i in range(123456700, 123456800)]))
+    many = spark.range(10_000).crossJoin(numbers.drop("start")).withColumnRenamed("id", "start").select(numbers.columns)
+    selector = train_selector(candidates(documents(spark, addresses)).union(many))
+    assert selector is not None and list(selector.thresholds) == ["email"]
+
+
 def test_tables_without_anything_to_learn_from(spark, data_dir):
     assert find_personal_data(documents(spark, [])).collect() == []
     assert [(r.base, r.added) for r in find_personal_data(documents(spark, ["clean", None])).collect()] == [([], [])] * 2
