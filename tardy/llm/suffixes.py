@@ -17,8 +17,8 @@ from tardy.session import read_table
 STRING_BYTES = 200
 #: Bytes of an anchor, the part of a string by which equal strings find each other.
 ANCHOR_BYTES = 32
-#: First bytes of strings handled at once in a task.
-PIECE_BYTES = 1 << 20
+#: First bytes of strings handled at once in a task; few enough for the processor's cache to hold their hashes.
+PIECE_BYTES = 1 << 18
 #: Different surroundings of one anchor that a single task sorts.
 SORTED_TOGETHER = 2000
 
@@ -49,16 +49,21 @@ class Text:
     def smaller(self, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
         """Whether the string at ``a`` sorts before that at ``b``; the two must differ within ``length`` bytes.
 
-        Their common extension is found by binary search over its length, with
-        one comparison of hashes a step.
+        Where the first bytes agree, the common extension is found by binary
+        search over its length, with one comparison of hashes a step.
         """
+        before = self.bytes[a] < self.bytes[b]
+        alike = np.flatnonzero(self.bytes[a] == self.bytes[b])
+        a, b = a[alike], b[alike]
+        sum_a, sum_b, scale_a, scale_b = self.sums[a], self.sums[b], self.scale[a], self.scale[b]
         common, step = np.zeros(len(a), np.int64), 1 << length.bit_length() - 1
         while step:
             tried = np.minimum(common + step, length)
-            same = (common + step <= length) & (self.hashes(a, tried) == self.hashes(b, tried))
-            common += step * same
+            same = (self.sums[a + tried] - sum_a) * scale_a == (self.sums[b + tried] - sum_b) * scale_b
+            common += step * (same & (common + step <= length))
             step >>= 1
-        return self.bytes[a + common] < self.bytes[b + common]
+        before[alike] = self.bytes[a + common] < self.bytes[b + common]
+        return before
 
     def equal(self, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
         """Whether the strings are equal byte by byte."""
@@ -71,43 +76,46 @@ class Text:
 
 
 def least(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of every ``width`` consecutive values."""
-    blocks = np.r_[values, np.full(-len(values) % width, ~np.uint64(0))].reshape(-1, width)
-    upto = np.minimum.accumulate(blocks, axis=1).ravel()
-    onward = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(onward[: len(values) - width + 1], upto[width - 1 : len(values)])
+    """The smallest of every ``width`` consecutive values, from those of 2, 4, 8, ... values."""
+    span = 1
+    while 2 * span <= width:
+        values = np.minimum(values[:-span], values[span:])
+        span *= 2
+    return np.minimum(values[: len(values) - width + span], values[width - span :])
 
 
 def suffix_sort(text: Text, starts: np.ndarray, bins: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Order of the strings by bin and then by their bytes, and whether each equals the one before.
 
-    A bottom-up mergesort of all bins at once: each string finds its place in
-    the neighbouring run by binary search, and every comparison takes a
-    logarithmic number of hash comparisons.
+    A bottom-up mergesort of all bins at once: each string of a right-hand run
+    finds its place in the run to its left by binary search, the strings there
+    fill the places between, and every comparison takes a logarithmic number of
+    hash comparisons.
     """
     order = np.argsort(bins, kind="stable")
     begins = np.flatnonzero(np.diff(bins[order], prepend=-1))
     sizes = np.diff(np.r_[begins, len(bins)])
-    begin, size = np.repeat(begins, sizes), np.repeat(sizes, sizes)
+    begin = np.repeat(begins, sizes)
     place, whole = np.arange(len(bins)) - begin, text.hashes(starts, length)[order]
     width = 1
     while width < sizes.max(initial=0):
-        run = place // width
-        first = np.minimum((run ^ 1) * width, size)
-        low, high = first.copy(), np.minimum(first + width, size)
-        open_ = np.flatnonzero(low < high)
+        right = np.flatnonzero(place & width)
+        within = place[right] & (width - 1)
+        low = right - within - width
+        high, open_ = low + width, np.arange(len(right))
         while len(open_):
-            middle = (low[open_] + high[open_]) // 2
-            other = begin[open_] + middle
+            middle, own = (low[open_] + high[open_]) // 2, right[open_]
             # of equal strings, those of the left run stand first
-            before = (whole[other] == whole[open_]) & (run[open_] % 2 == 1)
-            differ = np.flatnonzero(whole[other] != whole[open_])
-            before[differ] = text.smaller(starts[order[other[differ]]], starts[order[open_[differ]]], length)
+            before = whole[middle] == whole[own]
+            differ = np.flatnonzero(~before)
+            before[differ] = text.smaller(starts[order[middle[differ]]], starts[order[own[differ]]], length)
             low[open_] = np.where(before, middle + 1, low[open_])
             high[open_] = np.where(before, high[open_], middle)
             open_ = open_[low[open_] < high[open_]]
-        target = begin + place - (run % 2) * width + low - first
-        order[target], whole[target] = order.copy(), whole.copy()
+        source, free = np.zeros(len(order), np.int64), np.ones(len(order), bool)
+        free[low + within] = False
+        source[low + within], source[free] = right, np.flatnonzero(place & width == 0)
+        order, whole = order[source], whole[source]
         width *= 2
     return order, np.r_[False, (whole[1:] == whole[:-1]) & (begin[1:] == begin[:-1])][: len(order)]
 
@@ -159,7 +167,7 @@ class _Batch:
         self.code = (self.text.hashes(self.first, self.count + length - 1) ^ shape).view(np.int64)
 
     def home(self, places: np.ndarray) -> np.ndarray:
-        """Where places of the batch stand among the bytes of all texts."""
+        """Where places of the batch stand among the bytes of all texts, with one place between texts."""
         ends = np.cumsum(self.sizes)
         piece = np.searchsorted(ends, places, side="right")
         return places + (self.homes - ends + self.sizes)[piece]
@@ -182,7 +190,7 @@ def _batches(bodies: list[bytes], length: int) -> Iterator[_Batch]:
             if size >= PIECE_BYTES:
                 yield _Batch(pieces, homes, length)
                 pieces, homes, size = [], [], 0
-        home += len(body)
+        home += len(body) + 1
     if size:
         yield _Batch(pieces, homes, length)
 
@@ -257,17 +265,26 @@ def remove_repeated_bytes(docs: DataFrame, length: int = STRING_BYTES, together:
             flags = np.repeat(part["times"].to_numpy() > 1, count)
             own = anchor[part.index] - anchor[part.index[0]]
             bins = np.repeat(own * length + part["lead"].to_numpy(), count) - within
-            shared = np.flatnonzero(np.repeat(np.bincount(own)[own] > 1, count))
+            mixed = np.bincount(own)[own] > 1
+            size = size * mixed
+            shared = np.flatnonzero(np.repeat(mixed, count))
             starts = np.repeat(np.cumsum(size) - size, count)[shared] + within[shared]
-            flags[shared] |= repeated_strings(Text(b"".join(part["body"])), starts, bins[shared], length)
+            flags[shared] |= repeated_strings(Text(b"".join(part.loc[mixed, "body"])), starts, bins[shared], length)
             kept = np.add.reduceat(flags, np.cumsum(count) - count) > 0
-            bits = [np.packbits(x).tobytes() for x, k in zip(np.split(flags, np.cumsum(count)[:-1]), kept, strict=True) if k]
+            # each segment's flags begin with a new byte
+            ends = np.cumsum(-(-count // 8))
+            begins = np.r_[0, ends[:-1]]
+            spread = np.zeros(8 * ends[-1], bool)
+            spread[np.repeat(8 * begins, count) + within] = flags
+            packed = np.packbits(spread).tobytes()
+            bits = [packed[a:b] for a, b in zip(begins[kept].tolist(), ends[kept].tolist(), strict=True)]
             out.append(part.loc[kept, ["code"]].assign(repeated=bits).merge(rows[["chunk", "code"]], on="code"))
         return pd.concat(out)
 
     def cut(rows: pd.DataFrame, judged: pd.DataFrame) -> pd.DataFrame:
         bodies = rows["body"].tolist()
-        ends = np.cumsum([len(x) for x in bodies], dtype=np.int64)
+        # one place between texts, so that no removed range reaches into the next
+        ends = np.cumsum([len(x) + 1 for x in bodies], dtype=np.int64)
         steps = np.zeros(int(ends[-1]) + 1 if len(ends) else 1, np.int8)
         crowded = np.sort(judged.loc[judged["crowded"].eq(True), "code"].to_numpy(np.int64))
         judged = judged[~judged["crowded"].eq(True)].sort_values("code")
@@ -289,11 +306,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = STRING_BYTES, together:
             steps[batch.home(np.r_[base + begin, alone])] += 1
             steps[batch.home(np.r_[base + last, alone]) + length] -= 1
         covered, removed, kept = np.cumsum(steps[:-1], dtype=np.int16) > 0, [], []
-        for body, end in zip(bodies, ends.tolist(), strict=True):
-            gone = covered[end - len(body) : end]
-            bounds = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
-            removed.append([{"start": a, "end": b} for a, b in bounds.tolist()])
-            kept.append(np.frombuffer(body, np.uint8)[~gone].tobytes() if len(bounds) else body)
+        bounds = np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2)
+        upto = np.searchsorted(bounds[:, 0], ends).tolist()
+        for body, end, first, last in zip(bodies, ends.tolist(), [0, *upto], upto, strict=False):
+            ranges = (bounds[first:last] - (end - len(body) - 1)).tolist() if last > first else []
+            removed.append([{"start": a, "end": b} for a, b in ranges])
+            kept.append(b"".join(body[a:b] for a, b in zip([0, *(b for _, b in ranges)], [*(a for a, _ in ranges), len(body)], strict=True)))
         return pd.DataFrame({"doc_id": rows["doc_id"], "n_bytes": [len(x) for x in bodies], "removed": removed, "kept": kept})
 
     chunks = chunk_count(docs)

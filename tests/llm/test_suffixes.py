@@ -1,7 +1,7 @@
 from collections import Counter
 
 import numpy as np
-from tardy.llm.suffixes import Text, remove_repeated_bytes, repeated_strings, suffix_sort
+from tardy.llm.suffixes import Text, least, remove_repeated_bytes, repeated_strings, suffix_sort
 
 from .texts import ODD, documents, invented
 
@@ -68,6 +68,26 @@ def test_suffixes_are_sorted_by_bin_and_bytes():
     assert same.tolist() == [False] + [a == b for a, b in zip(keys, keys[1:], strict=False)]
 
 
+def test_two_strings_of_a_bin_are_compared_once(monkeypatch):
+    text, compared, smaller = Text(bytes(range(100))), [], Text.smaller
+    monkeypatch.setattr(Text, "smaller", lambda self, a, b, length: compared.append(len(a)) or smaller(self, a, b, length))
+    starts = np.arange(80)
+    order, _ = suffix_sort(text, starts, starts // 2, 12)
+    assert order.tolist() == starts.tolist()
+    assert sum(compared) == 40
+
+
+def test_least_of_every_run_of_values():
+    values = np.random.default_rng(1).integers(0, 50, 40).astype(np.uint64)
+    for width in range(1, 41):
+        assert least(values, width).tolist() == [min(values[i : i + width]) for i in range(41 - width)]
+
+
+def test_removed_ranges_end_with_their_text(spark):
+    text = invented(9, 1)[0]
+    check(spark, [text, text, "", None, text + text, "x" * 30, "x" * 31], 30)
+
+
 def test_colliding_hashes_are_found_out():
     text = Text(b"abcabcabdxyz")
     text.sums[:] = 0  # every hash is equal
