publish_query_feeds: number reports where the scan put them

Symptom: publish_query_feeds shuffled 72 MB for 60 MB of reports, only to give each message its number.
Evidence: The plan moved every report, with its file path twice, to the task of its chunk and sorted it there, although a scan already gives the rows of a file in order.
Fix: Each piece of a file is counted where it lies, and a row's number is its place in the piece plus the rows of the pieces before. At most 100,000 such counts are broadcast; with more pieces, or with rows out of order, reports are shuffled as before.
Effect: at 1 GB of input CPU 478 -> 455 s, shuffle 0.71 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 403 -> 34 MB; at 6 GB of input CPU 1436 -> 1178 s, shuffle 4.25 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 436 -> 34 MB; with hot keys, at 1 GB of input CPU 540 -> 433 s, shuffle 0.71 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 403 -> 34 MB.

@@ -6,6 +6,9 @@ which puts a whole topic in one task. Here the order key is cut into chunks
 of about ``rows_per_chunk`` rows: each chunk is scanned on its own, a small
 table of per-chunk totals is scanned once, and the two are joined. Only the
 per-chunk table (one row per chunk) crosses to a single partition.
+
+Rows that a scan already gives in order are numbered where they are: their
+place in the partition is added to the number of rows in the pieces before.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from pyspark.sql import functions as F
 from tardy.session import materialize
 
 ROWS_PER_CHUNK = 1_000_000
+# Pieces of a scan whose offsets are broadcast at most; rows in more pieces are shuffled.
+MOST_PIECES = 100_000
 
 
 def _chunked(df: DataFrame, group: list[str], order: str, rows_per_chunk: int) -> DataFrame:
@@ -50,8 +55,32 @@ def prior_max(df: DataFrame, group: list[str], order: str, value: str, out: str,
     )
 
 
+def _pieces(chunked: DataFrame, group: list[str], row: str) -> DataFrame:
+    """One row per chunk and partition: its rows, the rows before them, and ``_apart``, whether they can be numbered in place.
+
+    They can if they stand together in their partition, from the lowest to the
+    highest, and no other partition holds rows of the chunk from between them.
+    """
+    at, skipped = F.col("_at"), F.col(row) - F.col("_at")
+    pieces = chunked.groupBy(*group, "_chunk", "_part").agg(
+        F.count(F.lit(1)).alias("_size"), F.min(at).alias("_first"), F.max(at).alias("_last"),
+        F.min(row).alias("_low"), F.max(row).alias("_high"), F.min(skipped).alias("_least"), F.max(skipped).alias("_most"),
+    )
+    along = Window.partitionBy(*group).orderBy("_chunk", "_low")
+    before = along.rowsBetween(Window.unboundedPreceding, -1)
+    new_chunk = ~F.lag("_chunk").over(along).eqNullSafe(F.col("_chunk"))
+    apart = (
+        (new_chunk | (F.lag("_high").over(along) < F.col("_low")))
+        & (F.col("_last") - F.col("_first") + 1 == F.col("_size"))
+        & (F.col("_least") == F.col("_low") - F.col("_first"))
+        & (F.col("_most") == F.col("_high") - F.col("_last"))
+    )
+    offset = F.coalesce(F.sum("_size").over(before), F.lit(0))
+    return pieces.select(*group, "_chunk", "_part", "_size", "_first", offset.alias("_offset"), F.coalesce(apart, F.lit(False)).alias("_apart"))
+
+
 def dense_sequence(df: DataFrame, group: list[str], order: list[str], chunk_key: Column,
-                   out: str, start: int = 1, with_total: bool = False):
+                   out: str, start: int = 1, with_total: bool = False, in_order: bool = False):
     """Add ``out``: the row's position (from ``start``) within its group along ``order``.
 
     ``chunk_key`` must be non-decreasing along ``order`` (for example the
@@ -60,9 +89,28 @@ def dense_sequence(df: DataFrame, group: list[str], order: list[str], chunk_key:
     checkpointed once, since it is read twice (chunk sizes, rows). With
     ``with_total`` it returns ``(numbered, total_rows)``, the total summed from
     the small per-chunk table.
+
+    ``in_order`` states that each partition holds the rows of a chunk in
+    ascending order of the last column of ``order``, as a scan gives the rows of
+    a file. They are then numbered where they are, without a shuffle, unless
+    partitions hold rows from between each other's. The column must be integral.
     """
+    if in_order:
+        df = df.withColumn("_at", F.monotonically_increasing_id())
     chunked = materialize(df.withColumn("_chunk", chunk_key))
     keys = [*group, "_chunk"]
+    if in_order:
+        # the upper bits of the id are the partition
+        placed = chunked.withColumn("_part", F.shiftright("_at", 33))
+        pieces = materialize(_pieces(placed, group, order[-1]))
+        found = pieces.agg(F.count(F.lit(1)).alias("n"), F.count_if("_apart").alias("apart"), F.sum("_size").alias("total")).first()
+        if found["n"] == found["apart"] and found["n"] <= MOST_PIECES:
+            offsets = F.broadcast(pieces.select(*keys, "_part", "_offset", "_first"))
+            joined = placed.join(offsets, [*keys, "_part"], "left")
+            position = F.col("_offset") + F.col("_at") - F.col("_first") + F.lit(start)
+            numbered = joined.withColumn(out, position.cast("bigint")).drop("_chunk", "_part", "_at", "_offset", "_first")
+            return (numbered, found["total"] or 0) if with_total else numbered
+        chunked = chunked.drop("_at")
     sizes = chunked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

@@ -113,7 +113,7 @@ def publish_query_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``seq`` numbers a topic's messages from 1 in export row order (source file,
     then row index within it); the end marker comes last. Rows are numbered
-    chunk by chunk (see ``tardy.operators.sequence``), never in one task.
+    where the scan put them (see ``tardy.operators.sequence``), never in one task.
     Write with ``tardy.sources.sinks.write_feeds`` for one folder per topic.
     """
     prepare(spark)
@@ -124,7 +124,7 @@ def publish_query_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = ing.check_reports(ing.report_fields(raw, keep=("src_file", "src_row")))
     rows = ing.accepted(checked, keep=keep)
     chunk = F.struct(F.col("src_file"), (F.col("src_row") / F.lit(ROWS_PER_CHUNK)).cast("bigint"))
-    numbered, last = dense_sequence(rows, [], ["src_file", "src_row"], chunk, "seq", with_total=True)
+    numbered, last = dense_sequence(rows, [], ["src_file", "src_row"], chunk, "seq", with_total=True, in_order=True)
     messages = numbered.select("seq", F.inline(report_payloads())).select("topic", "seq", "value")
     markers = spark.createDataFrame(
         [(t, last + 1, feeds.end_marker_payload(t)) for t in feeds.TOPICS], "topic string, seq bigint, value string"
