repeated_bytes: count anchors over all texts once instead of twice

Symptom: Removing repeated byte strings (repeated_bytes) sorted all anchors of all texts twice.
Evidence: The plan held the window over anchors a second time, only to tell the last step which anchors are crowded.
Fix: Repeated strings of crowded anchors now return with their anchor, so the second window, its sort and a union are gone.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1250 -> 691 s, shuffle 1.92 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 45 -> 15 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 12863 -> 5261 s, shuffle 24.37 -> 24.37 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 96 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 432 -> 370 s, shuffle 0.63 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -215,7 +215,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = STRING_BYTES, together:
        byte by byte.
     3. An anchor with more than ``together`` different segments isn't sorted in
        one task: its strings meet by their own 64-bit hash instead, once per
-       chunk, and equal hashes count as equal strings.
+       chunk, and equal hashes count as equal strings. Repeated ones return with
+       their anchor, so that only segments of such anchors are looked through.
 
     Returns ``doc_id, n_bytes, removed, kept``: one row per input row, the
     maximal removed byte ranges (end exclusive) and the bytes left (not always
@@ -241,17 +242,19 @@ def remove_repeated_bytes(docs: DataFrame, length: int = STRING_BYTES, together:
             bodies = [batch.text.data[a:b] for a, b in zip(batch.first[chosen].tolist(), ends.tolist(), strict=True)]
             columns = {"key": batch.anchor, "code": batch.code, "lead": batch.lead, "count": batch.count}
             out.append(pd.DataFrame({k: v[chosen] for k, v in columns.items()} | {"times": times, "body": bodies}))
-            hashes, times = np.unique(batch.strings(np.flatnonzero(there & crowded[at]))[1], return_counts=True)
-            out.append(pd.DataFrame({"key": hashes, "code": hashes, "lead": 0, "count": 0, "times": times, "body": None}))
+            chosen = np.flatnonzero(there & crowded[at])
+            hashes, first, times = np.unique(batch.strings(chosen)[1], return_index=True, return_counts=True)
+            anchor = np.repeat(batch.anchor[chosen], batch.count[chosen])[first]
+            out.append(pd.DataFrame({"key": hashes, "code": anchor, "lead": 0, "count": 0, "times": times, "body": None}))
         out = pd.concat(out) if out else pd.DataFrame(columns=["key", "code", "lead", "count", "times", "body"])
-        out["times"] = out.groupby(["code", "count"])["times"].transform("sum")
-        return out.drop_duplicates(["code", "count"]).assign(chunk=rows["chunk"].iloc[0] if len(rows) else 0)
+        out["times"] = out.groupby(["key", "code", "count"])["times"].transform("sum")
+        return out.drop_duplicates(["key", "code", "count"]).assign(chunk=rows["chunk"].iloc[0] if len(rows) else 0)
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
         alone = rows["body"].isna()
         strings = rows[alone]
         strings = strings[strings.groupby("key")["times"].transform("sum") > 1]
-        out = [pd.DataFrame({"chunk": strings["chunk"], "code": strings["code"], "repeated": None})]
+        out = [pd.DataFrame({"chunk": strings["chunk"], "code": strings["key"], "crowded": strings["code"], "repeated": None})]
         rows = rows[~alone]
         times = rows.groupby("code")["times"].transform("sum")
         several = rows.assign(times=times).drop_duplicates("code").sort_values("key", ignore_index=True)
@@ -278,7 +281,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = STRING_BYTES, together:
             spread[np.repeat(8 * begins, count) + within] = flags
             packed = np.packbits(spread).tobytes()
             bits = [packed[a:b] for a, b in zip(begins[kept].tolist(), ends[kept].tolist(), strict=True)]
-            out.append(part.loc[kept, ["code"]].assign(repeated=bits).merge(rows[["chunk", "code"]], on="code"))
+            out.append(part.loc[kept, ["code"]].assign(crowded=0, repeated=bits).merge(rows[["chunk", "code"]], on="code"))
         return pd.concat(out)
 
     def cut(rows: pd.DataFrame, judged: pd.DataFrame) -> pd.DataFrame:
@@ -286,9 +289,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = STRING_BYTES, together:
         # one place between texts, so that no removed range reaches into the next
         ends = np.cumsum([len(x) + 1 for x in bodies], dtype=np.int64)
         steps = np.zeros(int(ends[-1]) + 1 if len(ends) else 1, np.int8)
-        crowded = np.sort(judged.loc[judged["crowded"].eq(True), "code"].to_numpy(np.int64))
-        judged = judged[~judged["crowded"].eq(True)].sort_values("code")
+        judged = judged.sort_values("code")
         alone = judged["repeated"].isna()
+        crowded = np.unique(judged.loc[alone, "crowded"].to_numpy(np.int64))
         strings = judged.loc[alone, "code"].to_numpy(np.int64)
         codes, bits = judged.loc[~alone, "code"].to_numpy(np.int64), judged.loc[~alone, "repeated"].tolist()
         bits = np.frombuffer(b"".join(x.ljust(-(-length // 8), b"\0") for x in bits), np.uint8).reshape(len(codes), -(-length // 8))
@@ -322,14 +325,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = STRING_BYTES, together:
     seen = seen.where("n > 1").drop("n")
     rows = chunked.groupBy("chunk").cogroup(seen.groupBy("chunk"))
     rows = rows.applyInPandas(candidates, "chunk int, key long, code long, lead int, count int, times long, body binary")
-    judged = rows.groupBy(F.pmod(F.xxhash64("key"), F.lit(chunks))).applyInPandas(judge, "chunk int, code long, repeated binary")
-    known = judged.withColumn("crowded", F.lit(False)).unionByName(
-        seen.where("crowded").select("chunk", F.col("anchor").alias("code"), F.lit(None).cast("binary").alias("repeated"), "crowded")
-    )
+    judged = rows.groupBy(F.pmod(F.xxhash64("key"), F.lit(chunks))).applyInPandas(judge, "chunk int, code long, crowded long, repeated binary")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (
         chunked.groupBy("chunk")
-        .cogroup(known.groupBy("chunk"))
+        .cogroup(judged.groupBy("chunk"))
         .applyInPandas(cut, f"doc_id {kind}, n_bytes long, removed array<struct<start:int,end:int>>, kept binary")
     )
 

@@ -37,6 +37,11 @@ def test_crowded_anchors_are_judged_by_their_strings(spark):
     check(spark, invented(4, 150) + ODD, 60, together=3)
 
 
+def test_anchors_are_counted_once(spark):
+    plan = remove_repeated_bytes(documents(spark, invented(4, 5)), 60)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1
+
+
 def test_a_common_line_between_other_words(spark):
     line = "this line of some length stands in every one of these texts, word by word"
     texts = [f"{a}\n{line}\n{b}" for a, b in zip(invented(5, 60), invented(6, 60), strict=True)]
